@@ -86,7 +86,7 @@ def with_global_rank(df: DataFrame, order_by: Sequence[Column], name: str = "ran
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_hl_offset"))
     ranked = local.join(F.broadcast(offsets), part == F.col("_hl_part"))
     return ranked.withColumn(
-        name, F.col("_hl_offset") + F.bitwise_and(F.col("_hl_mid"), F.lit(_LOCAL_MASK)) + 1
+        name, F.col("_hl_offset") + F.col("_hl_mid").bitwiseAND(F.lit(_LOCAL_MASK)) + 1
     ).drop("_hl_mid", "_hl_part", "_hl_offset")
 
 

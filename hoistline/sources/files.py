@@ -160,22 +160,27 @@ def read_table(spark: SparkSession, path: str, **options) -> DataFrame:
     raise ValueError(f"cannot ingest {path!r}: the suffix must be .csv or .json")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write CSV with a header and no row-index column.
 
     White space is never trimmed, and text with quotes, separators or line
     breaks is quoted, so values read back unchanged (an empty text reads back
     as NULL). Each task writes its own part file; nothing passes through one
-    task.
+    task. ``mode='overwrite'`` replaces an existing folder.
     """
     df.write.mode(mode).options(**_CSV_WRITE).csv(path)
     return path
 
 
-def ingest(spark: SparkSession, src: str, dst: str, **read_options) -> str:
-    """Read a raw CSV or JSON file, normalise its headers, write CSV to ``dst``."""
+def ingest(spark: SparkSession, src: str, dst: str, mode: str = "errorifexists",
+           **read_options) -> str:
+    """Read a raw CSV or JSON file, normalise its headers, write CSV to ``dst``.
+
+    ``mode='overwrite'`` replaces ``dst``; the default refuses to touch an
+    existing folder.
+    """
     df = read_table(spark, src, **read_options)
-    return write_csv(normalize_columns(df), dst)
+    return write_csv(normalize_columns(df), dst, mode=mode)
 
 
 def header_line(names: Iterable[str]) -> str:
