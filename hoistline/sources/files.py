@@ -111,18 +111,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     raw = (spark.read.options(**{**_CSV_READ, "multiLine": str(multi_line).lower()})
            .option("inferSchema", "false").csv(path))
     header = _raw_header(spark, path, multi_line)
-    if len(header) == len(raw.columns):
-        raw = raw.toDF(*header)
-    if normalize:
-        raw = normalize_columns(raw)
-    cleaned = raw.select(*[_null_tokens(F.col(f"`{c}`"), null_tokens).alias(c)
-                           for c in raw.columns])
+    names = header if len(header) == len(raw.columns) else raw.columns
+    # Work on positional names: raw headers may differ only in case, which
+    # Spark would find ambiguous before the collision check can report it.
+    pos = [f"_hl_c{i}" for i in range(len(names))]
+    cleaned = raw.toDF(*pos).select(*[_null_tokens(F.col(p), null_tokens).alias(p) for p in pos])
     if schema is None:
-        return infer_types(cleaned)
-    if len(schema.fields) != len(cleaned.columns):
-        raise ValueError("schema and file have a different number of columns")
-    return cleaned.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name)
-                            for c, f in zip(cleaned.columns, schema.fields)])
+        typed = infer_types(cleaned).toDF(*names)
+    else:
+        if len(schema.fields) != len(pos):
+            raise ValueError("schema and file have a different number of columns")
+        typed = cleaned.select(*[F.col(p).cast(f.dataType).alias(f.name)
+                                 for p, f in zip(pos, schema.fields)])
+    return normalize_columns(typed) if normalize else typed
 
 
 def read_json(spark: SparkSession, path: str, orient: str = "records",
