@@ -14,11 +14,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoistline.operators.cleaning import MAX_CATEGORIES, collapse_rare
-from hoistline.operators.ordering import rank_rows
 from hoistline.operators.relational import q
 from hoistline.operators.windows import anchor_order
 
@@ -29,16 +28,19 @@ def collapse_outcomes(events: DataFrame, outcome: str, min_count: int = 500,
     return collapse_rare(events, outcome, min_count, other)
 
 
-def code_map(values_first_key: DataFrame, value: str, order_col: str,
-             max_categories: int = MAX_CATEGORIES) -> Column | DataFrame:
-    """Codes 0..k-1 for values ordered by ``order_col``: a literal map when
-    the value list is bounded, else a (value, code) table to join."""
-    ranked = rank_rows(values_first_key, [F.col(order_col).asc(), q(value).asc()], "_hl_rank")
-    rows = ranked.limit(max_categories + 1).collect()
-    if len(rows) <= max_categories:
-        pairs = [x for r in rows for x in (F.lit(r[value]), F.lit(r["_hl_rank"] - 1))]
-        return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,bigint>")
-    return ranked.select(q(value), (F.col("_hl_rank") - 1).alias("_hl_code"))
+def first_key_codes(df: DataFrame, value: str, key: str, name: str = "label") -> DataFrame:
+    """Codes 0..k-1 for the distinct non-NULL ``value``s, in order of the
+    smallest ``key`` holding each.
+
+    The numbering runs over the per-value aggregate (one row per category,
+    and categories here are outcomes held by at least the rare-collapse
+    threshold of rows), inside the same plan as its consumer, so the fact
+    table is not scanned again for it.
+    """
+    firsts = df.filter(q(value).isNotNull()).groupBy(q(value).alias(value)) \
+        .agg(F.min(q(key)).alias("_hl_first"))
+    order = Window.orderBy(F.col("_hl_first").asc(), q(value).asc())
+    return firsts.select(q(value), (F.row_number().over(order) - 1).cast("bigint").alias(name))
 
 
 def history_features(events: DataFrame, key: str, ts: str, event_id: str,
@@ -96,12 +98,8 @@ def history_features(events: DataFrame, key: str, ts: str, event_id: str,
                      F.coalesce("type_counts", F.create_map().cast("map<string,bigint>")).alias("type_counts"),
                      F.coalesce("outcome_counts", F.create_map().cast("map<string,bigint>")).alias("outcome_counts"),
                      "label_outcome"))
-    firsts = feats.groupBy("label_outcome").agg(F.min(key).alias("_hl_first"))
-    codes = code_map(firsts, "label_outcome", "_hl_first")
-    if isinstance(codes, Column):
-        return feats.withColumn("label", codes[F.col("label_outcome")].cast("bigint"))
+    codes = first_key_codes(feats, "label_outcome", key, "label")
     return (feats.join(codes, on="label_outcome", how="left")
-            .withColumnRenamed("_hl_code", "label")
             .select(key, "history_size", "type_counts", "outcome_counts", "label_outcome", "label"))
 
 

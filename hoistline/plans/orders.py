@@ -169,19 +169,28 @@ def device_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device of the feature table, the text of orders issued at its
     history inspections (never at the anchor), in issue-date order; one
-    space when there are none."""
-    from hoistline.plans.inspections import history_features_latest, inspections
-    from hoistline.operators.windows import split_history
-
-    split = split_history(inspections(spark, data_dir), "device_id", "inspection_date",
-                          "inspection_id", anchor="latest")
-    history_ids = (split.filter(F.col("role") == "history")
-                   .select("inspection_id", "device_id").distinct())
+    space when there are none.
+
+    The feature table's devices are those with a history and a known anchor
+    outcome; both follow from the per-device anchor aggregate, so the
+    feature maps are not built here.
+    """
+    from hoistline.operators.windows import anchor_order
+    from hoistline.plans.inspections import inspections
+
+    insp = inspections(spark, data_dir).filter(F.col("device_id").isNotNull())
+    order, _ = anchor_order("inspection_date", "inspection_id", "latest")
+    anchors = insp.groupBy("device_id").agg(
+        F.max(F.struct(order.alias("o"), F.col("inspection_outcome").alias("outcome"))).alias("_hl_a"))
+    history = (insp.join(anchors, "device_id")
+               .filter(F.col("inspection_id") != F.col("_hl_a.o.id"))
+               .select("inspection_id", "device_id").distinct())
+    devices = (anchors.filter(F.col("_hl_a.outcome").isNotNull()).select("device_id")
+               .join(history.select("device_id").distinct(), "device_id", "left_semi"))
     src = orders(spark, data_dir).drop("device_id")
-    owned = src.join(history_ids, "inspection_id", "inner")
+    owned = src.join(history, "inspection_id", "inner")
     date = issue_date()
     texts = profiling.concat_group_text(owned, "device_id", order_text(),
                                         [date.isNull(), date, F.col("order_id")], name="order_text")
-    feats = history_features_latest(spark, data_dir).select("device_id")
-    return (feats.join(texts, "device_id", "left")
+    return (devices.join(texts, "device_id", "left")
             .select("device_id", F.coalesce("order_text", F.lit(" ")).alias("order_text")))
