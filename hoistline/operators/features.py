@@ -43,6 +43,49 @@ def first_key_codes(df: DataFrame, value: str, key: str, name: str = "label") ->
     return firsts.select(q(value), (F.row_number().over(order) - 1).cast("bigint").alias(name))
 
 
+def _copies(events: DataFrame, key: str, ts: str, event_id: str, type_col: str | None,
+            outcome_col: str) -> DataFrame:
+    """Identical event rows as one row with a copy count; hashed on the
+    (nearly unique) event id, so the shuffle is even whatever the key skew."""
+    type_expr = q(type_col) if type_col else F.lit(None).cast("string")
+    return (events.filter(q(key).isNotNull())
+            .groupBy(q(event_id).alias("_hl_id"), q(key).alias(key), q(ts).alias("_hl_ts"),
+                     type_expr.alias("_hl_type"), q(outcome_col).alias("_hl_outcome"))
+            .agg(F.count("*").alias("_hl_copies")))
+
+
+def _anchors(copies: DataFrame, key: str, anchor: str) -> DataFrame:
+    """Per entity: the anchor's type, outcome and copy count, and the
+    history size. A partial aggregate, so a hot entity costs one row per task."""
+    order, agg = anchor_order("_hl_ts", "_hl_id", anchor)
+    picked = F.struct(order.alias("order"), F.col("_hl_type").alias("type"),
+                      F.col("_hl_outcome").alias("outcome"), F.col("_hl_copies").alias("copies"))
+    pick = F.max(picked) if agg == "max" else F.min(picked)
+    return (copies.groupBy(key)
+            .agg(pick.alias("_hl_a"), F.sum("_hl_copies").alias("_hl_total"))
+            .select(key,
+                    F.col("_hl_a.type").alias("_hl_atype"),
+                    F.col("_hl_a.outcome").alias("label_outcome"),
+                    F.col("_hl_a.copies").alias("_hl_acopies"),
+                    (F.col("_hl_total") - F.col("_hl_a.copies")).alias("history_size")))
+
+
+def _labelled(anchors: DataFrame, key: str) -> DataFrame:
+    kept = anchors.filter((F.col("history_size") > 0) & F.col("label_outcome").isNotNull())
+    codes = first_key_codes(kept, "label_outcome", key, "label")
+    return kept.join(codes, on="label_outcome", how="left")
+
+
+def history_labels(events: DataFrame, key: str, ts: str, event_id: str, outcome_col: str,
+                   anchor: str) -> DataFrame:
+    """The entities of ``history_features`` with their history size and
+    label, without the category maps: ``key, history_size, label_outcome,
+    label``."""
+    anchors = _anchors(_copies(events, key, ts, event_id, None, outcome_col), key, anchor)
+    return _labelled(anchors, key).select(
+        key, F.col("history_size").cast("bigint").alias("history_size"), "label_outcome", "label")
+
+
 def history_features(events: DataFrame, key: str, ts: str, event_id: str,
                      type_col: str, outcome_col: str, anchor: str) -> DataFrame:
     """One row per entity with a non-empty history and a known anchor outcome.
@@ -53,22 +96,8 @@ def history_features(events: DataFrame, key: str, ts: str, event_id: str,
     ``key, history_size, type_counts, outcome_counts, label_outcome, label``,
     where ``label`` numbers the label values by the smallest key holding each.
     """
-    live = events.filter(q(key).isNotNull())
-    copies = (live.groupBy(q(event_id).alias("_hl_id"), q(key).alias(key), q(ts).alias("_hl_ts"),
-                           q(type_col).alias("_hl_type"), q(outcome_col).alias("_hl_outcome"))
-              .agg(F.count("*").alias("_hl_copies")))
-
-    order, agg = anchor_order("_hl_ts", "_hl_id", anchor)
-    picked = F.struct(order.alias("order"), F.col("_hl_type").alias("type"), F.col("_hl_outcome").alias("outcome"),
-                      F.col("_hl_copies").alias("copies"))
-    pick = F.max(picked) if agg == "max" else F.min(picked)
-    anchors = (copies.groupBy(key)
-               .agg(pick.alias("_hl_a"), F.sum("_hl_copies").alias("_hl_total"))
-               .select(key,
-                       F.col("_hl_a.type").alias("_hl_atype"),
-                       F.col("_hl_a.outcome").alias("label_outcome"),
-                       F.col("_hl_a.copies").alias("_hl_acopies"),
-                       (F.col("_hl_total") - F.col("_hl_a.copies")).alias("history_size")))
+    copies = _copies(events, key, ts, event_id, type_col, outcome_col)
+    anchors = _anchors(copies, key, anchor)
 
     # Category counts over all rows, per (entity, kind, value); the anchor's
     # copies are subtracted afterwards.
@@ -91,16 +120,12 @@ def history_features(events: DataFrame, key: str, ts: str, event_id: str,
         .alias("type_counts"),
         F.map_from_entries(F.array_sort(F.collect_list(F.when(F.col("kind") == "o", entry))))
         .alias("outcome_counts"))
-
-    feats = (anchors.filter((F.col("history_size") > 0) & F.col("label_outcome").isNotNull())
-             .join(maps, on=key, how="left")
-             .select(key, F.col("history_size").cast("bigint").alias("history_size"),
-                     F.coalesce("type_counts", F.create_map().cast("map<string,bigint>")).alias("type_counts"),
-                     F.coalesce("outcome_counts", F.create_map().cast("map<string,bigint>")).alias("outcome_counts"),
-                     "label_outcome"))
-    codes = first_key_codes(feats, "label_outcome", key, "label")
-    return (feats.join(codes, on="label_outcome", how="left")
-            .select(key, "history_size", "type_counts", "outcome_counts", "label_outcome", "label"))
+    empty = F.create_map().cast("map<string,bigint>")
+    return (_labelled(anchors, key).join(maps, on=key, how="left")
+            .select(key, F.col("history_size").cast("bigint").alias("history_size"),
+                    F.coalesce("type_counts", empty).alias("type_counts"),
+                    F.coalesce("outcome_counts", empty).alias("outcome_counts"),
+                    "label_outcome", "label"))
 
 
 @dataclass

@@ -229,6 +229,44 @@ def cross_validate(df: DataFrame, make_pipeline: Callable[[], Pipeline], folds:
     return spark.createDataFrame(scores, schema)
 
 
+def predict(model, df: DataFrame) -> DataFrame:
+    """Score ``df`` with a fitted model or pipeline (adds ``prediction``)."""
+    return model.transform(df)
+
+
+EVALUATION_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()), T.StructField("n_train", T.LongType()),
+    T.StructField("n_test", T.LongType()), T.StructField("holdout_accuracy", T.DoubleType()),
+    T.StructField("cv_mean", T.DoubleType()), T.StructField("cv_std", T.DoubleType())])
+
+
+def train_and_evaluate(name: str, train: DataFrame, test: DataFrame,
+                       make_pipeline: Callable[[], Pipeline], folds: DataFrame | None,
+                       key: str, label: str = "label") -> tuple:
+    """Fit on ``train``, score ``test``, and cross-validate on ``train``
+    over ``folds``: ``(name, n_train, n_test, holdout_accuracy, cv_mean, cv_std)``
+    with the population deviation of the fold accuracies."""
+    model = make_pipeline().fit(train)
+    holdout = accuracy(predict(model, test), label)
+    mean = std = None
+    if folds is not None:
+        scores = [r["accuracy"] for r in
+                  cross_validate(train, make_pipeline, folds, key, label).collect()]
+        mean, std = score_summary(scores)
+    return (name, train.count(), test.count(), holdout, mean, std)
+
+
+def compare_models(train: DataFrame, test: DataFrame,
+                   candidates: dict[str, Callable[[], Pipeline]], folds: DataFrame,
+                   key: str, label: str = "label") -> DataFrame:
+    """``train_and_evaluate`` for each named pipeline on the same split and
+    the same folds; one row per model."""
+    spark: SparkSession = train.sparkSession
+    rows = [train_and_evaluate(name, train, test, make, folds, key, label)
+            for name, make in candidates.items()]
+    return spark.createDataFrame(rows, EVALUATION_SCHEMA)
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     """Write a fitted pipeline. ``overwrite`` replaces an existing folder;
     pass it only for a folder this run owns."""

@@ -16,6 +16,9 @@ from hoistline.functions.text import WORD, WORD_WITH_APOSTROPHES, remove_term, t
 
 # Lookup tables up to this many rows are broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+# Vocabularies up to this size are inlined as one map literal; the literal
+# travels with every task, so larger ones are joined instead.
+MAX_INLINE_VOCAB = 10_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -153,7 +156,7 @@ def collocations(docs: DataFrame, text: str, stopwords: DataFrame, threshold: fl
 def encode_tokens(docs: DataFrame, key: str, text: str, vocab: DataFrame, max_len: int = 128,
                   token: str = "token", token_id: str = "token_id", unknown: int = 1,
                   cls: int = 2, sep: int = 3, pad: int = 0,
-                  max_vocab: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_vocab: int = MAX_INLINE_VOCAB) -> DataFrame:
     """Fixed-length token ids and attention mask per text: [CLS], the first
     ``max_len - 2`` lower-cased words (unknown words as ``unknown``), [SEP],
     then padding. A NULL text has no words.

@@ -12,6 +12,7 @@ from hoistline.operators.features import (
     collapse_outcomes,
     discover_spec,
     history_features,
+    history_labels,
 )
 from hoistline.operators.ordering import asc_last, head
 from hoistline.session import run_dir
@@ -129,6 +130,15 @@ def history_features_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history_features(spark, data_dir, "latest")
 
 
+def device_labels(spark: SparkSession, data_dir: str, anchor: str = "latest") -> DataFrame:
+    """The devices of the feature table with their label, without building
+    the count maps: ``device_id, history_size, label_outcome, label``."""
+    collapsed = collapse_outcomes(inspections(spark, data_dir), "inspection_outcome",
+                                  RARE_OUTCOME_ROWS)
+    return history_labels(collapsed, "device_id", "inspection_date", "inspection_id",
+                          "inspection_outcome", anchor)
+
+
 def history_features_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``history_features_latest`` with the earliest inspection held out."""
     return _history_features(spark, data_dir, "earliest")

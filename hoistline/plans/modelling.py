@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from hoistline.operators import models, scaling, vectors
 from hoistline.operators.features import assemble_counts, discover_spec
-from hoistline.plans.inspections import history_features_latest
+from hoistline.plans.inspections import device_labels, history_features_latest
 from hoistline.session import run_dir
 from hoistline.sources.tables import load_table
 
@@ -41,21 +41,21 @@ def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter of devices in key order is the test set."""
-    feats = history_features_latest(spark, data_dir).select("device_id")
+    feats = device_labels(spark, data_dir).select("device_id")
     return models.ordered_split(feats, [F.col("device_id").asc()], TEST_FRACTION).select(
         "device_id", "split")
 
 
 def seeded_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-size shuffled split, a function of the seed and device key."""
-    feats = history_features_latest(spark, data_dir).select("device_id")
+    feats = device_labels(spark, data_dir).select("device_id")
     return models.random_split(feats, "device_id", SPLIT_SEED, TEST_FRACTION).select(
         "device_id", "split")
 
 
 def stratified_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five stratified folds, three times with different shuffles."""
-    feats = history_features_latest(spark, data_dir).select("device_id", "label")
+    feats = device_labels(spark, data_dir).select("device_id", "label")
     return models.stratified_folds(feats, "device_id", "label", CV_FOLDS, CV_REPEATS, CV_SEED)
 
 
@@ -69,41 +69,25 @@ def _split_ordered(feats: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
 
 
-def _cv_scores(train: DataFrame, make_pipeline) -> DataFrame:
-    folds = models.stratified_folds(train, "device_id", "label", CV_FOLDS, CV_REPEATS, CV_SEED)
-    return models.cross_validate(train, make_pipeline, folds, "device_id", "label")
-
-
 def cross_validate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every fold of 3 repeats of stratified 5-fold
     cross-validation on the training devices, refitting scaling and model."""
     train, _ = _split_ordered(device_features(spark, data_dir))
-    return _cv_scores(train, _logistic_pipeline)
-
-
-def _evaluate(name: str, train: DataFrame, test: DataFrame, make_pipeline, cv: bool = True) -> tuple:
-    model = make_pipeline().fit(train)
-    holdout = models.accuracy(model.transform(test))
-    if cv:
-        scores = [r["accuracy"] for r in _cv_scores(train, make_pipeline).collect()]
-        mean, std = models.score_summary(scores)
-    else:
-        mean = std = None
-    return (name, train.count(), test.count(), holdout, mean, std)
+    return models.cross_validate(train, _logistic_pipeline, _folds(train), "device_id", "label")
 
 
-_EVAL_SCHEMA = T.StructType([
-    T.StructField("model", T.StringType()), T.StructField("n_train", T.LongType()),
-    T.StructField("n_test", T.LongType()), T.StructField("holdout_accuracy", T.DoubleType()),
-    T.StructField("cv_mean", T.DoubleType()), T.StructField("cv_std", T.DoubleType())])
+def _folds(train: DataFrame) -> DataFrame:
+    return models.stratified_folds(train, "device_id", "label", CV_FOLDS, CV_REPEATS, CV_SEED) \
+        .checkpoint(eager=True)
 
 
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled L2 logistic regression on history counts: holdout accuracy on
     the last quarter of devices and 15 cross-validation fold accuracies."""
     train, test = _split_ordered(device_features(spark, data_dir))
-    row = _evaluate("logistic_regression", train, test, _logistic_pipeline)
-    return spark.createDataFrame([row], _EVAL_SCHEMA)
+    row = models.train_and_evaluate("logistic_regression", train, test, _logistic_pipeline,
+                                    _folds(train), "device_id")
+    return spark.createDataFrame([row], models.EVALUATION_SCHEMA)
 
 
 def _forest_pipeline() -> Pipeline:
@@ -121,7 +105,8 @@ def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _forest_pipeline().fit(train)
     metrics = models.classification_metrics(model.transform(test), "label", "prediction")
     return metrics.select(F.lit("random_forest").alias("model"),
-                          F.lit(train.count()).alias("n_train"), F.col("rows").alias("n_test"),
+                          F.lit(train.count()).cast("bigint").alias("n_train"),
+                          F.col("rows").alias("n_test"),
                           "accuracy", "weighted_precision")
 
 
@@ -134,8 +119,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         "logistic_one_vs_rest": lambda: models.scaled_pipeline(models.PenalizedOneVsRest(), "features"),
         "random_forest": lambda: models.scaled_pipeline(models.random_forest("features"), "features"),
     }
-    rows = [_evaluate(name, train, test, make) for name, make in candidates.items()]
-    return spark.createDataFrame(rows, _EVAL_SCHEMA)
+    return models.compare_models(train, test, candidates, _folds(train), "device_id")
 
 
 def save_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
