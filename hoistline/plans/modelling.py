@@ -264,3 +264,10 @@ def order_text_embedding_features(spark: SparkSession, data_dir: str) -> DataFra
     embedded = vectors.embed_text(encoder, texts, "order_text", "embedding")
     feats = device_features(spark, data_dir)
     return feats.join(embedded.select("device_id", "split", "embedding"), "device_id", "left")
+
+
+def order_embedding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with the text embedding spread over the columns
+    'EMBEDDING - 0' to 'EMBEDDING - 383', the layout of a flat training file."""
+    return vectors.expand_vector(order_text_embedding_features(spark, data_dir), "embedding",
+                                 TEXT_DIM)

@@ -194,3 +194,14 @@ def history_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
                                         [date.isNull(), date, F.col("order_id")], name="order_text")
     return (devices.join(texts, "device_id", "left")
             .select("device_id", F.coalesce("order_text", F.lit(" ")).alias("order_text")))
+
+
+def history_features_with_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-device feature table with each device's leak-free history
+    order text: the dataset the classifier and the text encoder read."""
+    from hoistline.plans.inspections import history_features_latest
+
+    feats = history_features_latest(spark, data_dir)
+    texts = history_order_text(spark, data_dir)
+    return feats.join(texts, "device_id", "left").select(
+        *feats.columns, F.coalesce("order_text", F.lit(" ")).alias("order_text"))

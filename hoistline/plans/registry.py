@@ -166,3 +166,13 @@ def orders_licence_status_lookup(spark: SparkSession, data_dir: str) -> DataFram
     return relational.lookup(orders, licences(spark, data_dir), "device_id", "licence_status") \
         .select("order_id", "device_id", "licence_status")
 
+
+
+def registry_inspection_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciled registry rows and inspections, full outer join on the
+    device key: registry devices never inspected and inspections of devices
+    outside the registry both stay, to size the gap between the two."""
+    insp = load_table(spark, data_dir, "inspections").select(*INSPECTION_COLUMNS)
+    joined = relational.merge_outer(reconciled_rows(spark, data_dir), insp, "device_id")
+    return joined.select(*REGISTRY_COLUMNS, "inspection_id", "inspection_date", "inspection_type",
+                         "inspection_outcome")
