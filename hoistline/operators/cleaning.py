@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoistline.operators.ordering import rank_rows
-from hoistline.operators.relational import q
+from hoistline.operators.relational import q, salted_join
 
 # Largest category list turned into literal expressions.
 MAX_CATEGORIES = 10_000
@@ -79,11 +79,12 @@ def impute_from_group(df: DataFrame, key: str, col: str, out: str | None = None)
     """Fill NULLs of ``col`` with the largest known value of the same key.
 
     The per-key maximum is a partial aggregate (a hot key costs one row per
-    task) joined back by key; rows with a NULL key keep their value.
+    task) joined back by key with hot keys salted; rows with a NULL key keep
+    their value.
     """
     best = (df.filter(q(key).isNotNull() & q(col).isNotNull())
             .groupBy(key).agg(F.max(col).alias("_hl_best")))
-    joined = df.join(best, on=key, how="left")
+    joined = salted_join(df, best, key, "left")
     return joined.withColumn(out or col, F.coalesce(q(col), F.col("_hl_best"))).drop("_hl_best")
 
 

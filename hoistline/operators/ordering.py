@@ -8,7 +8,6 @@ counts of the partitions before them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -103,13 +102,3 @@ def rank_rows(df: DataFrame, order_by: Sequence[Column], name: str = "rank",
     if df.limit(small_rows + 1).count() <= small_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
     return with_global_rank(df, order_by, name)
-
-
-def tail_flag(df: DataFrame, order_by: Sequence[Column], fraction: float,
-              name: str = "in_tail") -> DataFrame:
-    """Mark the last ``ceil(n * fraction)`` rows of an order (exact sizes)."""
-    ranked = with_global_rank(df, order_by, "_hl_pos")
-    total = ranked.count()
-    tail = math.ceil(total * fraction)
-    return (ranked.withColumn(name, F.col("_hl_pos") > F.lit(total - tail))
-            .drop("_hl_pos"))

@@ -115,14 +115,18 @@ def merge_inner(left: DataFrame, right: DataFrame, on, match_nulls: bool = False
 
 def merge_left(left: DataFrame, right: DataFrame, on, match_nulls: bool = False,
                skewed_right: bool = False) -> DataFrame:
-    """Left join. With ``skewed_right`` it is written as an inner join plus
-    the unmatched left rows, because adaptive execution can split a skewed
-    side of an inner join but not the right side of a left join."""
+    """Left join. With ``skewed_right`` it is written as a salted inner
+    join plus the unmatched left rows, so hot keys of the right side are
+    spread over many tasks (a left join cannot replicate its left side)."""
     if not skewed_right or match_nulls:
         return merge(left, right, on, "left", match_nulls)
     keys = _keys(on)
     left, right = _suffix_clashes(left, right, keys)
-    matched = left.join(right, on=keys, how="inner")
+    if len(keys) == 1:
+        matched = salted_join(right, left, keys[0], "inner").select(*left.columns, *[
+            c for c in right.columns if c not in keys])
+    else:
+        matched = left.join(right, on=keys, how="inner")
     right_keys = right.select(*[q(k) for k in keys]).dropna().distinct()
     unmatched = left.join(right_keys, on=keys, how="left_anti")
     for f in right.schema.fields:
@@ -181,6 +185,51 @@ def attach_columns(df: DataFrame, other: DataFrame, on: str | Sequence[str],
                    on=_keys(on), how="left")
 
 
+# --- hot keys ------------------------------------------------------------------
+
+# A key holding at least this share of a table's rows is hot; there can be at
+# most 1 / HOT_SHARE such keys, so the hot list is bounded.
+HOT_SHARE = 0.01
+# Number of salts a hot key's rows are spread over.
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``share`` of the rows (at most ``1 / share``
+    of them), found by a partial aggregate over the key column."""
+    counts = df.filter(q(key).isNotNull()).groupBy(q(key).alias("_hl_k")).agg(F.count("*").alias("_hl_n"))
+    total = counts.agg(F.sum("_hl_n")).first()[0] or 0
+    limit = int(1 / share) + 1
+    rows = counts.filter(F.col("_hl_n") >= F.lit(share * total)).limit(limit).collect()
+    return [r["_hl_k"] for r in rows]
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
+                hot: list | None = None, salts: int = SALTS, spread: Column | None = None) -> DataFrame:
+    """Equi-join of a large table with a table of few rows per key, where
+    some keys of the large table may be hot.
+
+    The large side's rows of a hot key are spread over ``salts`` salt
+    values (a hash of ``spread``, or of all its columns); the small side's
+    rows of hot keys are repeated once per salt. Each large row still meets
+    each of its key's small rows exactly once, so the result equals the plain
+    join, but no task receives a hot key's rows alone. ``how`` is 'inner',
+    'left' (the large side kept), 'left_semi' or 'left_anti'.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("salted_join keeps the large side: inner, left, left_semi or left_anti")
+    hot = hot_keys(big, on) if hot is None else hot
+    if not hot:
+        return big.join(small, on=on, how=how)
+    is_hot = q(on).isin(hot)
+    mix = spread if spread is not None else F.xxhash64(*[q(c) for c in big.columns])
+    salted_big = big.withColumn("_hl_salt", F.when(is_hot, F.pmod(mix, F.lit(salts))).otherwise(0))
+    salted_small = small.withColumn(
+        "_hl_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                              .otherwise(F.array(F.lit(0)))))
+    return salted_big.join(salted_small, on=[on, "_hl_salt"], how=how).drop("_hl_salt")
+
+
 # --- address reconciliation -------------------------------------------------
 
 def token_conflict(a: str | Column, b: str | Column) -> Column:

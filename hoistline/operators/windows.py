@@ -2,7 +2,7 @@
 
 A window partitioned by a hot key puts all of that key's rows in one task.
 These operators use partial aggregates instead, and join the one-row-per-group
-result back; adaptive execution splits a skewed side of that join.
+result back with a salted join that spreads hot keys over many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoistline.operators.relational import q
+from hoistline.operators.relational import q, salted_join
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -58,7 +58,8 @@ def split_history(df: DataFrame, key: str, ts: str, event_id: str, anchor: str =
     """Mark each key's anchor event 'anchor' (all copies of its id) and every
     other row 'history'. Rows with a NULL key are left out."""
     anchors = anchor_ids(df, key, ts, event_id, anchor, "_hl_anchor")
-    joined = df.filter(q(key).isNotNull()).join(anchors, on=key, how="inner")
+    joined = salted_join(df.filter(q(key).isNotNull()), anchors, key, "inner",
+                         spread=F.xxhash64(q(event_id)))
     return joined.withColumn(
         role, F.when(q(event_id) == F.col("_hl_anchor"), "anchor").otherwise("history")
     ).drop("_hl_anchor")

@@ -182,7 +182,8 @@ def history_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
     order, _ = anchor_order("inspection_date", "inspection_id", "latest")
     anchors = insp.groupBy("device_id").agg(
         F.max(F.struct(order.alias("o"), F.col("inspection_outcome").alias("outcome"))).alias("_hl_a"))
-    history = (insp.join(anchors, "device_id")
+    history = (relational.salted_join(insp, anchors, "device_id", "inner",
+                                      spread=F.xxhash64("inspection_id"))
                .filter(F.col("inspection_id") != F.col("_hl_a.o.id"))
                .select("inspection_id", "device_id").distinct())
     devices = (anchors.filter(F.col("_hl_a.outcome").isNotNull()).select("device_id")

@@ -138,12 +138,13 @@ def registry_inspection_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections x licences x installed devices on the device key.
 
     The two registry tables are joined first, so the large inspection table
-    is shuffled once; adaptive execution splits a hot device's partition.
+    is shuffled once, salted so that a hot device's rows spread over tasks.
     """
     registry = relational.merge_inner(licences(spark, data_dir), installed(spark, data_dir),
                                       "device_id")
     insp = load_table(spark, data_dir, "inspections").select(*INSPECTION_COLUMNS)
-    joined = relational.merge_inner(insp, registry, "device_id")
+    joined = relational.salted_join(insp, registry, "device_id", "inner",
+                                    spread=F.xxhash64("inspection_id"))
     return joined.select("device_id", *[c for c in INSPECTION_COLUMNS if c != "device_id"],
                          *LICENCE_COLUMNS[1:], *INSTALLED_COLUMNS[1:])
 
@@ -163,7 +164,9 @@ def licence_inspection_left(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_licence_status_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each compliance order with its device's licence status."""
     orders = load_table(spark, data_dir, "compliance_orders").select("order_id", "device_id")
-    return relational.lookup(orders, licences(spark, data_dir), "device_id", "licence_status") \
+    status = licences(spark, data_dir).select("device_id", "licence_status")
+    return relational.salted_join(orders, status, "device_id", "left",
+                                  spread=F.xxhash64("order_id")) \
         .select("order_id", "device_id", "licence_status")
 
 

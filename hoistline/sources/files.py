@@ -7,8 +7,6 @@ between two normalised names is an error rather than a silent rename.
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -182,10 +180,3 @@ def ingest(spark: SparkSession, src: str, dst: str, mode: str = "errorifexists",
     """
     df = read_table(spark, src, **read_options)
     return write_csv(normalize_columns(df), dst, mode=mode)
-
-
-def header_line(names: Iterable[str]) -> str:
-    """One CSV header line for ``names``, quoted where needed."""
-    buf = io.StringIO()
-    csv.writer(buf, lineterminator="").writerow(list(names))
-    return buf.getvalue()
