@@ -122,11 +122,8 @@ def merge_left(left: DataFrame, right: DataFrame, on, match_nulls: bool = False,
         return merge(left, right, on, "left", match_nulls)
     keys = _keys(on)
     left, right = _suffix_clashes(left, right, keys)
-    if len(keys) == 1:
-        matched = salted_join(right, left, keys[0], "inner").select(*left.columns, *[
-            c for c in right.columns if c not in keys])
-    else:
-        matched = left.join(right, on=keys, how="inner")
+    matched = salted_join(right, left, keys, "inner").select(*left.columns, *[
+        c for c in right.columns if c not in keys])
     right_keys = right.select(*[q(k) for k in keys]).dropna().distinct()
     unmatched = left.join(right_keys, on=keys, how="left_anti")
     for f in right.schema.fields:
@@ -194,18 +191,26 @@ HOT_SHARE = 0.01
 SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys holding at least ``share`` of the rows (at most ``1 / share``
-    of them), found by a partial aggregate over the key column."""
-    counts = df.filter(q(key).isNotNull()).groupBy(q(key).alias("_hl_k")).agg(F.count("*").alias("_hl_n"))
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[q(k) for k in keys])
+
+
+def hot_keys(df: DataFrame, on: str | Sequence[str], share: float = HOT_SHARE) -> list[int]:
+    """Hashes of the keys holding at least ``share`` of the rows (at most
+    ``1 / share`` of them), found by a partial aggregate over the key
+    columns. A hash collision only salts one more key, which is harmless."""
+    keys = _keys(on)
+    counts = (df.dropna(subset=keys).groupBy(_key_hash(keys).alias("_hl_k"))
+              .agg(F.count("*").alias("_hl_n")))
     total = counts.agg(F.sum("_hl_n")).first()[0] or 0
     limit = int(1 / share) + 1
     rows = counts.filter(F.col("_hl_n") >= F.lit(share * total)).limit(limit).collect()
     return [r["_hl_k"] for r in rows]
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
-                hot: list | None = None, salts: int = SALTS, spread: Column | None = None) -> DataFrame:
+def salted_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
+                hot: list[int] | None = None, salts: int = SALTS,
+                spread: Column | None = None) -> DataFrame:
     """Equi-join of a large table with a table of few rows per key, where
     some keys of the large table may be hot.
 
@@ -218,16 +223,17 @@ def salted_join(big: DataFrame, small: DataFrame, on: str, how: str = "inner",
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError("salted_join keeps the large side: inner, left, left_semi or left_anti")
-    hot = hot_keys(big, on) if hot is None else hot
+    keys = _keys(on)
+    hot = hot_keys(big, keys) if hot is None else hot
     if not hot:
-        return big.join(small, on=on, how=how)
-    is_hot = q(on).isin(hot)
+        return big.join(small, on=keys, how=how)
     mix = spread if spread is not None else F.xxhash64(*[q(c) for c in big.columns])
-    salted_big = big.withColumn("_hl_salt", F.when(is_hot, F.pmod(mix, F.lit(salts))).otherwise(0))
+    salted_big = big.withColumn(
+        "_hl_salt", F.when(_key_hash(keys).isin(hot), F.pmod(mix, F.lit(salts))).otherwise(0))
     salted_small = small.withColumn(
-        "_hl_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+        "_hl_salt", F.explode(F.when(_key_hash(keys).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
                               .otherwise(F.array(F.lit(0)))))
-    return salted_big.join(salted_small, on=[on, "_hl_salt"], how=how).drop("_hl_salt")
+    return salted_big.join(salted_small, on=[*keys, "_hl_salt"], how=how).drop("_hl_salt")
 
 
 # --- address reconciliation -------------------------------------------------

@@ -21,11 +21,13 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 
 def filter_large_groups(df: DataFrame, keys: str | Sequence[str], more_than: int = 5) -> DataFrame:
     """All rows of groups with more than ``more_than`` rows; rows with a NULL
-    key drop out."""
+    key drop out. Group sizes are a partial aggregate; the rows of the large
+    groups are then picked by a salted semi join, so a hot group spreads over
+    many tasks."""
     ks = _keys(keys)
     large = (df.dropna(subset=ks).groupBy(*[q(k) for k in ks]).agg(F.count("*").alias("_hl_n"))
              .filter(F.col("_hl_n") > more_than).drop("_hl_n"))
-    return df.join(large, on=ks, how="left_semi")
+    return salted_join(df, large, ks, "left_semi")
 
 
 def anchor_order(ts: str, event_id: str, anchor: str) -> tuple[Column, str]:
