@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoistline.operators.relational import q, salted_join
+from hoistline.operators.relational import HOT_SHARE, q, salted_join
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -25,9 +25,14 @@ def filter_large_groups(df: DataFrame, keys: str | Sequence[str], more_than: int
     groups are then picked by a salted semi join, so a hot group spreads over
     many tasks."""
     ks = _keys(keys)
-    large = (df.dropna(subset=ks).groupBy(*[q(k) for k in ks]).agg(F.count("*").alias("_hl_n"))
-             .filter(F.col("_hl_n") > more_than).drop("_hl_n"))
-    return salted_join(df, large, ks, "left_semi")
+    sizes = (df.dropna(subset=ks).groupBy(*[q(k) for k in ks])
+             .agg(F.count("*").alias("_hl_n")).persist())
+    total = sizes.agg(F.sum("_hl_n")).first()[0] or 0
+    # Hot groups come from the same sizes: at most 1 / HOT_SHARE of them.
+    hot = [r[0] for r in sizes.filter(F.col("_hl_n") >= F.lit(HOT_SHARE * total))
+           .select(F.xxhash64(*[q(k) for k in ks])).limit(int(1 / HOT_SHARE) + 1).collect()]
+    large = sizes.filter(F.col("_hl_n") > more_than).drop("_hl_n")
+    return salted_join(df, large, ks, "left_semi", hot=hot)
 
 
 def anchor_order(ts: str, event_id: str, anchor: str) -> tuple[Column, str]:

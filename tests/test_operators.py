@@ -200,3 +200,17 @@ def test_key_uniqueness_counts_null_as_a_value(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "k long")
     row = profiling.key_uniqueness(df, "k").first()
     assert (row["non_null"], row["distinct_values"], row["null_rows"], row["unique"]) == (2, 2, 1, False)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join_with_a_hot_key(spark, how):
+    # Key 7 holds a third of the large side; key 9 has no partner.
+    big = spark.createDataFrame(
+        [(7 if i % 3 == 0 else i % 50, i) for i in range(3000)] + [(9, -1), (None, -2)],
+        "k long, v long").filter("k is null or k != 9 or v = -1")
+    small = spark.createDataFrame([(k, k * 10) for k in range(50) if k != 9] + [(7, 71)],
+                                  "k long, w long")
+    assert relational.hot_keys(big, "k")
+    plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
+    salted = sorted(map(tuple, relational.salted_join(big, small, "k", how).collect()), key=repr)
+    assert salted == plain
