@@ -136,6 +136,32 @@ def merge_outer(left: DataFrame, right: DataFrame, on, match_nulls: bool = False
     return merge(left, right, on, "full", match_nulls)
 
 
+def merge_outer_skewed(small: DataFrame, big: DataFrame, on: str) -> DataFrame:
+    """Full outer join of a table with few rows per key and a large table
+    that may hold hot keys, with one key column.
+
+    Written as a salted inner join, the rows of ``small`` without a partner,
+    and a salted anti join for the rows of ``big`` without one (NULL keys
+    included), so it returns the rows of the plain full outer join while no
+    task receives a hot key's rows alone.
+    """
+    small, big = _suffix_clashes(small, big, [on])
+    hot = hot_keys(big, on)
+    small_cols = [c for c in small.columns if c != on]
+    big_cols = [c for c in big.columns if c != on]
+    matched = salted_join(big, small, on, "inner", hot=hot).select(on, *small_cols, *big_cols)
+    small_only = small.join(big.select(on).dropna().distinct(), on, "left_anti")
+    big_only = salted_join(big, small.select(on).dropna().distinct(), on, "left_anti", hot=hot)
+
+    def pad(df: DataFrame, missing: DataFrame) -> DataFrame:
+        for f in missing.schema.fields:
+            if f.name != on:
+                df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+        return df.select(on, *small_cols, *big_cols)
+
+    return matched.unionByName(pad(small_only, big)).unionByName(pad(big_only, small))
+
+
 def merge_all(dfs: Sequence[DataFrame], on, how: str = "inner") -> DataFrame:
     """Join several tables in turn on the same key."""
     return functools.reduce(lambda a, b: merge(a, b, on, how), dfs)

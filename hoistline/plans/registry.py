@@ -176,6 +176,6 @@ def registry_inspection_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     device key: registry devices never inspected and inspections of devices
     outside the registry both stay, to size the gap between the two."""
     insp = load_table(spark, data_dir, "inspections").select(*INSPECTION_COLUMNS)
-    joined = relational.merge_outer(reconciled_rows(spark, data_dir), insp, "device_id")
+    joined = relational.merge_outer_skewed(reconciled_rows(spark, data_dir), insp, "device_id")
     return joined.select(*REGISTRY_COLUMNS, "inspection_id", "inspection_date", "inspection_type",
                          "inspection_outcome")

@@ -214,3 +214,15 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark, how):
     plain = sorted(map(tuple, big.join(small, "k", how).collect()), key=repr)
     salted = sorted(map(tuple, relational.salted_join(big, small, "k", how).collect()), key=repr)
     assert salted == plain
+
+
+def test_skew_safe_outer_join_equals_full_outer_join(spark):
+    # Key 7 holds a third of the large side; keys 60 and None have no partner.
+    big = spark.createDataFrame(
+        [(7 if i % 3 == 0 else i % 40, i) for i in range(3000)] + [(60, -1), (None, -2)],
+        "k long, v long")
+    small = spark.createDataFrame([(k, k * 10) for k in range(30)] + [(7, 71), (99, 990)],
+                                  "k long, w long")
+    plain = relational.merge_outer(small, big, "k").select("k", "w", "v")
+    skewed = relational.merge_outer_skewed(small, big, "k").select("k", "w", "v")
+    assert sorted(map(tuple, skewed.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
