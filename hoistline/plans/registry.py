@@ -106,7 +106,7 @@ def alteration_busy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows merged with alterations, for (device, installed
     location) groups of more than five rows."""
     alterations = load_table(spark, data_dir, "alterations").select(*ALTERATION_COLUMNS)
-    merged = relational.merge_outer(reconciled_rows(spark, data_dir), alterations, "device_id")
+    merged = relational.merge_outer_skewed(reconciled_rows(spark, data_dir), alterations, "device_id")
     busy = windows.filter_large_groups(merged, ["device_id", "location_of_device"], 5)
     return busy.select(*REGISTRY_COLUMNS, *ALTERATION_COLUMNS[:1], *ALTERATION_COLUMNS[2:])
 
