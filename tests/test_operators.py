@@ -11,6 +11,7 @@ from hoistline.operators.features import history_features
 from hoistline.operators.ordering import rank_rows, with_global_rank
 from hoistline.sources.files import normalize_columns
 
+# Made-up inspections of four devices, with a tie, a NULL outcome and an undated row.
 INSPECTION_ROWS = [
     (10, 1, dt.datetime(2015, 1, 5), "Periodic", "Follow up"),
     (10, 2, dt.datetime(2015, 3, 1), "Followup", "Passed"),
@@ -80,6 +81,7 @@ def test_history_features_count_copies_of_history_rows(spark):
     assert feats[10]["outcome_counts"] == {"Follow up": 2, "Passed": 1}
 
 
+# Made-up address pairs: equal, long suffix, other street number, one and two NULLs.
 ADDRESS_ROWS = [
     (1, "12 KING ST ON CA", "12 KING ST ON CA"),
     (2, "12 KING ST ON CA", "12 KING STREET ON CA"),

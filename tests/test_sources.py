@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from hoistline.session import work_dir
 from hoistline.sources.files import ingest, read_csv, read_json, read_table, write_csv
 
+# Made-up texts with awkward white space, quoting, line breaks and accents.
 ODD_TEXT = [" lead", "trail ", " ", "a,b", 'say "hi"', "line\nbreak", "café – ñ", "", None]
 
 

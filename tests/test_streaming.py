@@ -9,6 +9,7 @@ from hoistline.streaming.inspections import INSPECTION_SCHEMA, start_ingest
 
 
 def _rows(start, stop, day):
+    # Made-up inspection rows; every fourth has no device.
     return [(i, i % 4 or None, dt.datetime(2020, 1, day), "DV-Periodic Check", "Passed")
             for i in range(start, stop)]
 
