@@ -221,17 +221,33 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[q(k) for k in keys])
 
 
+# Hot-key lists already found in this process, by the table's logical plan.
+# The list only steers how rows are spread, never which rows are returned, so
+# a reused list can cost balance but not correctness.
+_HOT_CACHE: dict[tuple, list[int]] = {}
+_HOT_CACHE_SIZE = 64
+
+
 def hot_keys(df: DataFrame, on: str | Sequence[str], share: float = HOT_SHARE) -> list[int]:
     """Hashes of the keys holding at least ``share`` of the rows (at most
     ``1 / share`` of them), found by a partial aggregate over the key
-    columns. A hash collision only salts one more key, which is harmless."""
+    columns. A hash collision only salts one more key, which is harmless.
+    The list is remembered per logical plan, so a table that several joins
+    read is counted once."""
     keys = _keys(on)
+    cache_key = (df.semanticHash(), tuple(keys), share)
+    if cache_key in _HOT_CACHE:
+        return _HOT_CACHE[cache_key]
     counts = (df.dropna(subset=keys).groupBy(_key_hash(keys).alias("_hl_k"))
               .agg(F.count("*").alias("_hl_n")))
     total = counts.agg(F.sum("_hl_n")).first()[0] or 0
     limit = int(1 / share) + 1
     rows = counts.filter(F.col("_hl_n") >= F.lit(share * total)).limit(limit).collect()
-    return [r["_hl_k"] for r in rows]
+    hot = [r["_hl_k"] for r in rows]
+    if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
+        _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
+    _HOT_CACHE[cache_key] = hot
+    return hot
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
