@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoistline.llm import bpe, contamination, hosts, language, licences, secrets, similarity
+from hoistline.llm import bpe, contamination, context_tree, hosts, language, licences, secrets, similarity, substrings
 from hoistline.sources.tables import load_table
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
@@ -76,3 +76,23 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = language.predict_language(documents.drop("lang"), model)
     return predicted.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred",
                             F.col("lang_score").alias("score"), "lang_rejected")
+
+
+def repeated_words_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 13-word windows that earlier documents hold."""
+    found = substrings.drop_repeated_words(load_table(spark, data_dir, "documents"), window=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings that earlier documents hold."""
+    found = substrings.drop_repeated_bytes(load_table(spark, data_dir, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all texts under a context tree and under word
+    counts, both learnt from nine tenths of the documents."""
+    scored = context_tree.score_texts(load_table(spark, data_dir, "documents"), training=_remainder(10) != 0)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")

@@ -3,6 +3,7 @@ costs only the stages after the last table."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -22,3 +23,18 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed a single time, however often
     ``use`` mentions it."""
     return F.transform(F.array(value), lambda x: use(x))[0]
+
+
+def in_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Write the documents into chunks of about ``chunk_bytes`` of text and read
+    them back with their number, ``chunk``. The table is bucketed by it, so
+    grouping by chunk, alone or with another table, moves no text again. A
+    chunk is one task's work; a longer text fills a chunk of its own."""
+    spark = documents.sparkSession
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = max(1, -(-int(total) // chunk_bytes))
+    name = f"chunks_{uuid.uuid4().hex}"
+    (documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
+     .repartition(chunks, "chunk").write.format("parquet").bucketBy(chunks, "chunk")
+     .option("path", run_dir(spark, "chunks")).saveAsTable(name))
+    return spark.table(name)
