@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hoistline.llm.storage import in_chunks, saved
 from hoistline.llm.texts import SPACED_LOWER, signed, slices, text_bytes, words
 
-DEPTH = 4
+DEPTH = 5
 CHUNK_BYTES = 16_000_000
 EDGE = 0xFF          # never part of UTF-8: before the first byte and after the last
 END = np.uint64(1)   # the word that ends each text
