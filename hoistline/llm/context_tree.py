@@ -202,10 +202,10 @@ def score_texts(documents: DataFrame, training: Column, depth: int = DEPTH,
         keys, times = numbers(table)
         levels = [*shared.value, *_subtree(keys, times, depth)[::-1]]
         return pa.table({"kind": pa.array(np.zeros(len(keys), np.int8)), "key": table.column("key"),
-                         "value": pa.array(_log10_probability(keys, levels))})
+                         "value": pa.array(_log10_probability(keys, levels).astype(np.float32))})
 
-    values = strings.groupBy("recent").applyInArrow(probabilities, "kind tinyint, key bigint, value double")
-    values = values.union(known.select("kind", "key", F.col("times").cast("double")))
+    values = strings.groupBy("recent").applyInArrow(probabilities, "kind tinyint, key bigint, value float")
+    values = values.union(known.select("kind", "key", F.col("times").cast("float")))
     replies = counts.select("chunk", "kind", "key").join(values, ["kind", "key"]).select("chunk", "kind", "key", "value")
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -215,7 +215,7 @@ def score_texts(documents: DataFrame, training: Column, depth: int = DEPTH,
             own = replies.filter(pc.equal(replies.column("kind"), kind))
             keys = own.column("key").to_numpy().view(np.uint64)
             order = np.argsort(keys)
-            tables.append((keys[order], own.column("value").to_numpy()[order]))
+            tables.append((keys[order], own.column("value").to_numpy()[order].astype(float)))
         for piece in slices(table.combine_chunks().to_batches()) if table.num_rows else []:
             data, offsets = text_bytes(piece.column("text"))
             keys, first = _strings(data, offsets, depth)
