@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from hoistline.llm.texts import slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_CACHED_PIECES = 400_000
+MAX_CACHED_PIECES = 200_000
 MAX_CACHED_CHARS = 64
 
 

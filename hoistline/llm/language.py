@@ -50,10 +50,12 @@ def _subwords(data: np.ndarray, offsets: np.ndarray):
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of rows between consecutive starts."""
-    total = np.zeros((len(values) + 1, values.shape[1]))
-    np.cumsum(values, axis=0, out=total[1:])
-    at = np.minimum(starts, len(values))
-    return total[at[1:]] - total[at[:-1]]
+    sizes = np.diff(np.minimum(starts, len(values)))
+    out = np.zeros((len(sizes), values.shape[1]))
+    full = sizes > 0
+    if full.any():
+        out[full] = np.add.reduceat(values, starts[:-1][full], dtype=np.float64)
+    return out
 
 
 def _counts(batches):

@@ -1,7 +1,7 @@
 """Whole texts as NumPy arrays: byte buffers of Arrow columns, word
 boundaries, and 64-bit hashes of words and of windows of any length.
 
-Everything works on slices of a few megabytes of text, so memory in a Python
+Everything works on slices of about a megabyte of text, so memory in a Python
 worker is bounded by the slice size or by the longest single text.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
