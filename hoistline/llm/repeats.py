@@ -3,14 +3,15 @@
 
 The search goes by doubling. Runs of half the length get a name first, and one
 of them stands for each full run: the one with the smallest name inside it, so
-equal runs always choose equal halves. Only full runs whose half occurs in
-several documents go on to the second level, where the names of two halves at
+equal runs always choose equal halves. Neighbouring full runs that chose the
+same half form a stretch. If an earlier document holds the same stretch, all of
+its runs are repeats. Only where documents share a half but not the stretch do
+the runs themselves go on to the second level, where the names of two halves at
 the growing offset make the name of the full run.
 
 Names are exchanged between chunks of documents: each chunk sends its distinct
-names once, to the part of the name space they belong to, and gets back those
-that other documents hold. A run found in a third of all documents costs one
-entry per chunk.
+names once, to the part of the name space they belong to, and gets back what
+the part found. A run in a third of all documents costs one entry per chunk.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from hoistline.llm.texts import mix, slices, text_bytes, window_hashes
 
 CHUNK_BYTES = 8_000_000
 LAST = np.iinfo(np.int64).max
-_MESSAGE = "part int, chunk int, names binary, owners binary, shared binary"
-_REPLY = "chunk int, names binary"
+_MESSAGE = "part int, chunk int, names binary, checks binary, owners binary"
+_REPLY = "chunk int, repeated binary, open binary"
 
 
 @dataclass(frozen=True)
@@ -51,23 +52,59 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
 
 
-def _runs(symbols: Symbols, table: pa.RecordBatch):
-    """Of every full run that lies in one text: its place, its document's id,
-    the half that stands for it, and its own name."""
+@dataclass
+class Runs:
+    """The full runs of a slice of texts: their places, document ids and names;
+    and their stretches: where each begins, its half's name and a check of its
+    content."""
+    places: np.ndarray
+    ids: np.ndarray
+    names: np.ndarray
+    begins: np.ndarray
+    halves: np.ndarray
+    checks: np.ndarray
+
+    @property
+    def stretch_ids(self) -> np.ndarray:
+        return self.ids[self.begins]
+
+    @property
+    def keys(self) -> np.ndarray:
+        return _key(self.halves, self.checks)
+
+    def spread(self, flags: np.ndarray) -> np.ndarray:
+        """From one flag for each stretch to one for each run."""
+        return np.repeat(flags, np.diff([*self.begins, len(self.places)]))
+
+
+def _key(halves: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    return mix(halves + mix(checks.astype(np.uint64)))
+
+
+def _runs(symbols: Symbols, table: pa.RecordBatch) -> Runs:
     values, first = symbols.read(*text_bytes(table.column("text")))
     half = (symbols.length + 1) // 2
     if len(values) < symbols.length:
-        none = np.zeros(0, np.uint64)
-        return none.astype(np.int64), none.astype(np.int64), none, none
+        whole, name = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return Runs(whole, whole, name, whole, name, name.astype(np.uint32))
     halves = window_hashes(values, half)
     chosen = _least(halves, symbols.length - half + 1)
     rest = symbols.length - half
     names = mix(halves[:len(halves) - rest] * np.uint64(3) + mix(halves[rest:]))
     sizes = np.diff(first)
-    ids = np.repeat(_ids(table), sizes)[:len(names)]
-    stops = np.repeat(first[1:], sizes)[:len(names)]
-    places = np.flatnonzero(np.arange(len(names)) + symbols.length <= stops)
-    return places, ids[places], chosen[places], names[places]
+    text = np.repeat(np.arange(len(sizes)), sizes)[:len(names)]
+    places = np.flatnonzero(np.arange(len(names)) + symbols.length <= first[1:][text])
+    text, chosen, names = text[places], chosen[places], names[places]
+    new = np.ones(len(places), bool)
+    new[1:] = (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])
+    begins = np.flatnonzero(new)
+    # Periodic text can choose equal halves for long. No stretch is longer than
+    # a run, so its first and last run cover it, and with its size they name it.
+    since = np.arange(len(places)) - np.repeat(begins, np.diff([*begins, len(places)]))
+    begins = np.flatnonzero(since % symbols.length == 0)
+    last = np.append(begins[1:], len(places))[:len(begins)] - 1
+    checks = mix(names[begins] + mix(names[last] + (last - begins).astype(np.uint64)))
+    return Runs(places, _ids(table)[text], names, begins, chosen[begins], (checks >> np.uint64(32)).astype(np.uint32))
 
 
 def _ids(table) -> np.ndarray:
@@ -75,51 +112,65 @@ def _ids(table) -> np.ndarray:
     return table.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def _fold(names: np.ndarray, owners: np.ndarray, shared: np.ndarray):
-    """Each distinct name with its smallest owner and whether it has several."""
-    order = np.lexsort((owners, names))
-    names, owners, shared = names[order], owners[order], shared[order]
-    at = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])) if len(names) else np.zeros(0, np.int64)
-    if not len(at):
-        return names, owners, shared
-    several = np.maximum.reduceat(shared, at) | (np.maximum.reduceat(owners, at) != owners[at])
-    return names[at], owners[at], several
+def _fold(names: np.ndarray, checks: np.ndarray, owners: np.ndarray):
+    """Each distinct pair of name and check with its smallest owner."""
+    order = np.lexsort((owners, checks, names))
+    names, checks, owners = names[order], checks[order], owners[order]
+    new = np.ones(len(names), bool)
+    new[1:] = (names[1:] != names[:-1]) | (checks[1:] != checks[:-1])
+    return names[new], checks[new], owners[new]
+
+
+def _joined(found: list):
+    """Fold what the slices of a chunk, or the chunks, have found."""
+    empty = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    return _fold(*(np.concatenate(x) for x in zip(empty, *found, strict=True)))
 
 
 def _messages(chunk: int, parts: int, found: list) -> pa.Table:
     """A chunk's distinct names, one row for each part that gets some. Names
     are sent in order of their owners, which compresses the owners."""
-    names, owners, shared = _fold(*(np.concatenate(x) for x in zip(*found, strict=True)))
+    names, checks, owners = _joined(found)
     part = (names >> np.uint64(32)) % np.uint64(parts)
     order = np.lexsort((owners, part))
-    names, owners, shared, part = names[order], owners[order], shared[order], part[order]
-    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else part
-    rows = list(zip(cuts, [*cuts[1:], len(part)], strict=True)) if len(part) else []
-    return pa.table({
-        "part": pa.array([int(part[a]) for a, _ in rows], pa.int32()), "chunk": pa.array([chunk] * len(rows), pa.int32()),
-        "names": pa.array([names[a:b].tobytes() for a, b in rows], pa.binary()),
-        "owners": pa.array([owners[a:b].tobytes() for a, b in rows], pa.binary()),
-        "shared": pa.array([shared[a:b].tobytes() for a, b in rows], pa.binary())})
-
-
-def _answer(wanted: str):
-    """Answer all chunks that sent names to a part: with the names that several
-    documents hold, or only with those that a smaller id elsewhere holds."""
-    def answer(table: pa.Table) -> pa.Table:
-        sent = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["owners"], np.int64),
-                 np.frombuffer(r["shared"], bool)) for r in table.select(["names", "owners", "shared"]).to_pylist()]
-        names, owners, several = _fold(*(np.concatenate(x) for x in zip(*sent, strict=True)))
-        replies = []
-        for own, lowest, _ in sent:
-            at = np.searchsorted(names, own)
-            keep = several[at] if wanted == "several" else owners[at] < lowest
-            replies.append(own[keep].tobytes())
-        return pa.table({"chunk": table.column("chunk"), "names": pa.array(replies, pa.binary())})
-    return answer
-
-
-def _known(replies: pa.Table) -> np.ndarray:
-    found = [np.frombuffer(x, np.uint64) for x in replies.column("names").to_pylist()]
+    part = part[order]
+    cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+    rows = list(zip([0, *cuts], [*cuts, len(part)], strict=True)) if len(part) else []
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([values[order[a:b]].tobytes() for a, b in rows], pa.binary())
+
+    return pa.table({"part": pa.array([int(part[a]) for a, _ in rows], pa.int32()),
+                     "chunk": pa.array([chunk] * len(rows), pa.int32()),
+                     "names": packed(names), "checks": packed(checks), "owners": packed(owners)})
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Answer all chunks that sent names to a part. ``repeated`` lists the keys
+    that a smaller id elsewhere holds, ``open`` the other keys whose name came
+    with several checks."""
+    sent = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["checks"], np.uint32),
+             np.frombuffer(r["owners"], np.int64)) for r in table.select(["names", "checks", "owners"]).to_pylist()]
+    names, checks, owners = _joined(sent)
+    mixed = np.zeros(len(names) + 1, bool)
+    mixed[1:-1] = names[1:] == names[:-1]
+    mixed = mixed[1:] | mixed[:-1]
+    keys = _key(names, checks)
+    order = np.argsort(keys)
+    repeated, still_open = [], []
+    for own_names, own_checks, lowest in sent:
+        own = _key(own_names, own_checks)
+        at = order[np.searchsorted(keys, own, sorter=order)]
+        smaller = owners[at] < lowest
+        repeated.append(own[smaller].tobytes())
+        still_open.append(own[~smaller & mixed[at]].tobytes())
+    return pa.table({"chunk": table.column("chunk"), "repeated": pa.array(repeated, pa.binary()),
+                     "open": pa.array(still_open, pa.binary())})
+
+
+def _known(replies: pa.Table, column: str, level: int = 1) -> np.ndarray:
+    rows = replies.filter(pc.equal(replies.column("level"), level)) if "level" in replies.column_names else replies
+    found = [np.frombuffer(x, np.uint64) for x in rows.column(column).to_pylist()]
     return np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
@@ -129,8 +180,20 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _empty_found():
-    return [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool))]
+def _held_earlier(keys: np.ndarray, ids: np.ndarray, names: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which keys have a smaller owner in a sorted list."""
+    if not len(names):
+        return np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(names, keys), len(names) - 1)
+    return (names[at] == keys) & (owners[at] < ids)
+
+
+def _pieces(table: pa.Table) -> list[pa.RecordBatch]:
+    return list(slices(table.select(["doc_id", "text"]).combine_chunks().to_batches()))
+
+
+def _plain(names: np.ndarray) -> np.ndarray:
+    return np.zeros(len(names), np.uint32)
 
 
 def find_repeats(documents: DataFrame, symbols: Symbols, finish: Callable, schema: str,
@@ -146,54 +209,56 @@ def find_repeats(documents: DataFrame, symbols: Symbols, finish: Callable, schem
     parts = max(1, chunks.rdd.getNumPartitions())
     length = symbols.length
 
-    def halves(table: pa.Table) -> pa.Table:
-        found = _empty_found()
-        for piece in slices(table.select(["doc_id", "text"]).combine_chunks().to_batches()):
-            _, ids, chosen, _ = _runs(symbols, piece)
-            new = np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (ids[1:] != ids[:-1])])[:len(ids)]
-            found.append(_fold(chosen[new], ids[new], np.zeros(new.sum(), bool)))
+    def stretches(table: pa.Table) -> pa.Table:
+        found = []
+        for piece in _pieces(table):
+            runs = _runs(symbols, piece)
+            found.append(_fold(runs.halves, runs.checks, runs.stretch_ids))
         return _messages(table.column("chunk")[0].as_py(), parts, found)
 
     def full(table: pa.Table, replies: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _messages(0, parts, _empty_found())
-        known, found = _known(replies), _empty_found()
-        for piece in slices(table.select(["doc_id", "text"]).combine_chunks().to_batches()):
-            _, ids, chosen, names = _runs(symbols, piece)
-            keep = _among(chosen, known)
-            found.append(_fold(names[keep], ids[keep], np.zeros(keep.sum(), bool)))
-        return _messages(table.column("chunk")[0].as_py(), parts, found)
+        found, still_open = [], _known(replies, "open")
+        for piece in _pieces(table):
+            runs = _runs(symbols, piece)
+            keep = runs.spread(_among(runs.keys, still_open))
+            names = runs.names[keep]
+            found.append(_fold(names, _plain(names), runs.ids[keep]))
+        return _messages(table.column("chunk")[0].as_py() if table.num_rows else 0, parts, found)
 
     def mark(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return finish(None, None, None)
-        candidates = _known(replies.filter(pc.equal(replies.column("level"), 1)))
-        elsewhere = _known(replies.filter(pc.equal(replies.column("level"), 2)))
-        pieces, runs = list(slices(table.select(["doc_id", "text"]).combine_chunks().to_batches())), []
+        stretch_elsewhere, still_open = _known(replies, "repeated"), _known(replies, "open")
+        run_elsewhere = _known(replies, "repeated", 2)
+        pieces, kept, inside, inside_runs = _pieces(table), [], [], []
         for piece in pieces:
-            places, ids, chosen, names = _runs(symbols, piece)
-            keep = _among(chosen, candidates)
-            runs.append((places[keep], ids[keep], names[keep]))
-        # Runs that several documents of this very chunk hold.
-        inside, owners, several = _fold(*(np.concatenate(x) for x in zip(*_empty_found(), *[
-            (names, ids, np.zeros(len(ids), bool)) for _, ids, names in runs], strict=True)))
-        inside, owners = inside[several], owners[several]
+            runs = _runs(symbols, piece)
+            keys, ids = runs.keys, runs.stretch_ids
+            keep = runs.spread(_among(keys, still_open))
+            names = runs.names[keep]
+            inside.append(_fold(keys, _plain(keys), ids))
+            inside_runs.append(_fold(names, _plain(names), runs.ids[keep]))
+            sizes = np.diff([*runs.begins, len(runs.places)])
+            kept.append((runs.places[runs.begins], sizes, keys, ids, runs.places[keep], names, runs.ids[keep]))
+        # What documents of this very chunk hold.
+        stretches_in, _, owners_in = _joined(inside)
+        runs_in, _, run_owners_in = _joined(inside_runs)
         out = []
-        for piece, (places, ids, names) in zip(pieces, runs, strict=True):
+        for piece, (begins, sizes, keys, ids, places, names, run_ids) in zip(pieces, kept, strict=True):
             first = symbols.read(*text_bytes(piece.column("text")))[1]
-            gone = _among(names, elsewhere)
-            if len(inside):
-                at = np.minimum(np.searchsorted(inside, names), len(inside) - 1)
-                gone |= (inside[at] == names) & (owners[at] < ids)
+            gone = _among(keys, stretch_elsewhere) | _held_earlier(keys, ids, stretches_in, owners_in)
+            gone_runs = _among(_key(names, _plain(names)), run_elsewhere) | _held_earlier(names, run_ids, runs_in, run_owners_in)
             step = np.zeros(first[-1] + 1, np.int32)
-            np.add.at(step, places[gone], 1)
-            np.add.at(step, places[gone] + length, -1)
+            np.add.at(step, begins[gone], 1)
+            np.add.at(step, (begins + sizes - 1)[gone] + length, -1)
+            np.add.at(step, places[gone_runs], 1)
+            np.add.at(step, places[gone_runs] + length, -1)
             out.append(finish(piece, np.cumsum(step[:-1]) > 0, first))
         return pa.concat_tables(out)
 
-    sent = chunks.groupBy("chunk").applyInArrow(halves, _MESSAGE)
-    candidates = saved(sent.groupBy("part").applyInArrow(_answer("several"), _REPLY), "repeated-halves")
-    sent = chunks.groupBy("chunk").cogroup(candidates.groupBy("chunk")).applyInArrow(full, _MESSAGE)
-    repeated = saved(sent.groupBy("part").applyInArrow(_answer("smaller"), _REPLY), "repeated-runs")
-    replies = candidates.withColumn("level", F.lit(1)).union(repeated.withColumn("level", F.lit(2)))
+    sent = chunks.groupBy("chunk").applyInArrow(stretches, _MESSAGE)
+    shared = saved(sent.groupBy("part").applyInArrow(_answer, _REPLY), "shared-stretches")
+    sent = chunks.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(full, _MESSAGE)
+    repeated = saved(sent.groupBy("part").applyInArrow(_answer, _REPLY), "repeated-runs")
+    replies = shared.withColumn("level", F.lit(1)).union(repeated.withColumn("level", F.lit(2)))
     return chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(mark, schema)

@@ -15,7 +15,7 @@ from hoistline.session import run_dir
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -36,5 +36,5 @@ def in_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
     name = f"chunks_{uuid.uuid4().hex}"
     (documents.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int"))
      .repartition(chunks, "chunk").write.format("parquet").bucketBy(chunks, "chunk")
-     .option("path", run_dir(spark, "chunks")).saveAsTable(name))
+     .option("compression", "zstd").option("path", run_dir(spark, "chunks")).saveAsTable(name))
     return spark.table(name)
