@@ -112,25 +112,33 @@ def _ids(table) -> np.ndarray:
     return table.column("doc_id").fill_null(LAST).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _lowest(values: np.ndarray, owners: np.ndarray):
+    """Sort by value: the order, where each distinct value begins in it, and
+    the value's smallest owner."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    begins = np.flatnonzero(new)
+    return order, begins, np.minimum.reduceat(owners[order], begins) if len(begins) else owners
+
+
 def _fold(names: np.ndarray, checks: np.ndarray, owners: np.ndarray):
     """Each distinct pair of name and check with its smallest owner."""
-    order = np.lexsort((owners, checks, names))
-    names, checks, owners = names[order], checks[order], owners[order]
-    new = np.ones(len(names), bool)
-    new[1:] = (names[1:] != names[:-1]) | (checks[1:] != checks[:-1])
-    return names[new], checks[new], owners[new]
+    order, begins, lowest = _lowest(_key(names, checks), owners)
+    return names[order[begins]], checks[order[begins]], lowest
 
 
-def _joined(found: list):
-    """Fold what the slices of a chunk, or the chunks, have found."""
+def _together(found: list):
+    """What the slices of a chunk, or the chunks, have found, end to end."""
     empty = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    return _fold(*(np.concatenate(x) for x in zip(empty, *found, strict=True)))
+    return [np.concatenate(x) for x in zip(empty, *found, strict=True)]
 
 
 def _messages(chunk: int, parts: int, found: list) -> pa.Table:
     """A chunk's distinct names, one row for each part that gets some. Names
     are sent in order of their owners, which compresses the owners."""
-    names, checks, owners = _joined(found)
+    names, checks, owners = _fold(*_together(found))
     part = (names >> np.uint64(32)) % np.uint64(parts)
     order = np.lexsort((owners, part))
     part = part[order]
@@ -151,19 +159,27 @@ def _answer(table: pa.Table) -> pa.Table:
     with several checks."""
     sent = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["checks"], np.uint32),
              np.frombuffer(r["owners"], np.int64)) for r in table.select(["names", "checks", "owners"]).to_pylist()]
-    names, checks, owners = _joined(sent)
-    mixed = np.zeros(len(names) + 1, bool)
-    mixed[1:-1] = names[1:] == names[:-1]
-    mixed = mixed[1:] | mixed[:-1]
+    names, checks, owners = _together(sent)
     keys = _key(names, checks)
-    order = np.argsort(keys)
-    repeated, still_open = [], []
-    for own_names, own_checks, lowest in sent:
-        own = _key(own_names, own_checks)
-        at = order[np.searchsorted(keys, own, sorter=order)]
-        smaller = owners[at] < lowest
-        repeated.append(own[smaller].tobytes())
-        still_open.append(own[~smaller & mixed[at]].tobytes())
+    order, begins, lowest = _lowest(keys, owners)
+    sizes = np.diff([*begins, len(keys)])
+    # Among the distinct pairs, names that occur more than once.
+    distinct = names[order[begins]]
+    by_name = np.argsort(distinct)
+    same = np.zeros(len(distinct) + 1, bool)
+    same[1:-1] = distinct[by_name[1:]] == distinct[by_name[:-1]]
+    mixed = np.zeros(len(distinct), bool)
+    mixed[by_name] = same[1:] | same[:-1]
+    smaller, several = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    smaller[order] = np.repeat(lowest, sizes) < owners[order]
+    several[order] = np.repeat(mixed, sizes)
+    several &= ~smaller
+    cuts = np.cumsum([len(own) for own, _, _ in sent])[:-1]
+
+    def chosen(flags: np.ndarray) -> list[bytes]:
+        return [k[f].tobytes() for k, f in zip(np.split(keys, cuts), np.split(flags, cuts), strict=True)]
+
+    repeated, still_open = chosen(smaller), chosen(several)
     return pa.table({"chunk": table.column("chunk"), "repeated": pa.array(repeated, pa.binary()),
                      "open": pa.array(still_open, pa.binary())})
 
@@ -180,6 +196,13 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def _owned(found: list) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of all slices with their smallest owners."""
+    values, owners = (np.concatenate(x) for x in zip(*found, strict=True))
+    order, begins, lowest = _lowest(values, owners)
+    return values[order[begins]], lowest
+
+
 def _held_earlier(keys: np.ndarray, ids: np.ndarray, names: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Which keys have a smaller owner in a sorted list."""
     if not len(names):
@@ -236,23 +259,24 @@ def find_repeats(documents: DataFrame, symbols: Symbols, finish: Callable, schem
             keys, ids = runs.keys, runs.stretch_ids
             keep = runs.spread(_among(keys, still_open))
             names = runs.names[keep]
-            inside.append(_fold(keys, _plain(keys), ids))
-            inside_runs.append(_fold(names, _plain(names), runs.ids[keep]))
+            inside.append((keys, ids))
+            inside_runs.append((names, runs.ids[keep]))
             sizes = np.diff([*runs.begins, len(runs.places)])
             kept.append((runs.places[runs.begins], sizes, keys, ids, runs.places[keep], names, runs.ids[keep]))
         # What documents of this very chunk hold.
-        stretches_in, _, owners_in = _joined(inside)
-        runs_in, _, run_owners_in = _joined(inside_runs)
+        stretches_in, owners_in = _owned(inside)
+        runs_in, run_owners_in = _owned(inside_runs)
         out = []
         for piece, (begins, sizes, keys, ids, places, names, run_ids) in zip(pieces, kept, strict=True):
             first = symbols.read(*text_bytes(piece.column("text")))[1]
             gone = _among(keys, stretch_elsewhere) | _held_earlier(keys, ids, stretches_in, owners_in)
             gone_runs = _among(_key(names, _plain(names)), run_elsewhere) | _held_earlier(names, run_ids, runs_in, run_owners_in)
             step = np.zeros(first[-1] + 1, np.int32)
-            np.add.at(step, begins[gone], 1)
-            np.add.at(step, (begins + sizes - 1)[gone] + length, -1)
-            np.add.at(step, places[gone_runs], 1)
-            np.add.at(step, places[gone_runs] + length, -1)
+            # Within each list all places differ.
+            step[begins[gone]] += 1
+            step[(begins + sizes - 1)[gone] + length] -= 1
+            step[places[gone_runs]] += 1
+            step[places[gone_runs] + length] -= 1
             out.append(finish(piece, np.cumsum(step[:-1]) > 0, first))
         return pa.concat_tables(out)
 
