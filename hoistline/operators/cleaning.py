@@ -1,8 +1,8 @@
 """Cleaning and encoding: fills, rare-category collapse, group imputation,
 one-hot columns and first-appearance codes.
 
-Category lists reach the driver only as bounded metadata; a list longer than
-``max_categories`` makes the operator fall back to a join.
+Rare values are joined, so their number does not matter. Only the names of
+columns and feature positions reach the driver.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from hoistline.operators.ordering import rank_rows
 from hoistline.operators.relational import q, salted_join
 
-# Largest category list turned into literal expressions.
-MAX_CATEGORIES = 10_000
-
 
 def fill_missing(df: DataFrame, value, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace NULLs with ``value`` in ``cols`` of a matching type; a text
@@ -30,49 +27,35 @@ def value_to_null(df: DataFrame, value, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.nullif(q(c), F.lit(value)) for c in cols})
 
 
-def category_list(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list:
-    """Sorted distinct non-null values of ``col``; an error if more than
-    ``max_categories`` (a data-dependent schema must stay bounded)."""
-    rows = (df.select(q(col).alias("v")).dropna().distinct()
-            .limit(max_categories + 1).collect())
-    if len(rows) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories")
-    return sorted(r["v"] for r in rows)
-
-
-def _collapse(df: DataFrame, col: str, counts: DataFrame, threshold: Column,
-              other: str, max_categories: int) -> DataFrame:
-    rare = counts.filter(F.col("_hl_n") < threshold).select(q(col).alias("_hl_v"))
-    rows = rare.limit(max_categories + 1).collect()
-    if len(rows) <= max_categories:
-        values = [r["_hl_v"] for r in rows]
-        return df.withColumn(col, F.when(q(col).isin(values), F.lit(other)).otherwise(q(col)))
-    # Too many rare values to inline: join them, which adaptive execution
-    # broadcasts if it turns out small.
-    joined = df.join(rare.withColumn("_hl_rare", F.lit(True)), q(col) == F.col("_hl_v"), "left")
-    return joined.withColumn(
-        col, F.when(F.col("_hl_rare"), F.lit(other)).otherwise(q(col))
-    ).drop("_hl_v", "_hl_rare")
-
-
-def collapse_rare(df: DataFrame, col: str, min_count: int, other: str = "Other",
-                  max_categories: int = MAX_CATEGORIES) -> DataFrame:
+def category_list(df: DataFrame, col: str) -> list:
+    """Sorted distinct non-null values of ``col``, which become columns."""
+    return sorted(r["v"] for r in df.select(q(col).alias("v")).dropna().distinct().collect())
+
+
+def _collapse(df: DataFrame, col: str, counts: DataFrame, threshold: Column, other: str) -> DataFrame:
+    """Join the rare values, however many there are. Common values are spread
+    by the salted join."""
+    rare = counts.filter(F.col("_hl_n") < threshold).select(q(col), F.lit(True).alias("_hl_rare"))
+    joined = salted_join(df, rare, col, "left")
+    return joined.select(*[F.when(F.col("_hl_rare"), F.lit(other)).otherwise(q(c)).alias(c) if c == col else q(c)
+                           for c in df.columns])
+
+
+def collapse_rare(df: DataFrame, col: str, min_count: int, other: str = "Other") -> DataFrame:
     """Values held by fewer than ``min_count`` rows become ``other``; an
     existing ``other`` merges with them and NULL stays NULL. Counting is a
     partial aggregate, so a hot value costs one row per task."""
     counts = df.groupBy(q(col).alias(col)).agg(F.count("*").alias("_hl_n")).dropna(subset=[col])
-    return _collapse(df, col, counts, F.lit(min_count), other, max_categories)
+    return _collapse(df, col, counts, F.lit(min_count), other)
 
 
 def collapse_rare_fraction(df: DataFrame, col: str, min_fraction: float = 0.01,
-                           other: str = "Other",
-                           max_categories: int = MAX_CATEGORIES) -> DataFrame:
+                           other: str = "Other") -> DataFrame:
     """As ``collapse_rare`` with the threshold ``min_fraction`` of all rows,
     rows with a NULL value included."""
-    counts = df.groupBy(q(col).alias(col)).agg(F.count("*").alias("_hl_n")).persist()
+    counts = df.groupBy(q(col).alias(col)).agg(F.count("*").alias("_hl_n"))
     total = counts.agg(F.sum("_hl_n")).first()[0] or 0
-    return _collapse(df, col, counts.dropna(subset=[col]), F.lit(total * min_fraction),
-                     other, max_categories)
+    return _collapse(df, col, counts.dropna(subset=[col]), F.lit(total * min_fraction), other)
 
 
 def impute_from_group(df: DataFrame, key: str, col: str, out: str | None = None) -> DataFrame:
@@ -102,14 +85,14 @@ def safe_names(prefix: str, values: Sequence[str]) -> list[str]:
 
 
 def one_hot(df: DataFrame, cols: Sequence[str], categories: dict[str, Sequence[str]] | None = None,
-            keep_source: bool = False, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+            keep_source: bool = False) -> DataFrame:
     """One 0/1 column ``<COL>_<value>`` per sorted category of each column;
     a NULL gives all zeros. Pass ``categories`` to score new data with the
     training columns."""
     categories = dict(categories or {})
     for c in cols:
         if c not in categories:
-            categories[c] = category_list(df, c, max_categories)
+            categories[c] = category_list(df, c)
     out = [q(c) for c in df.columns if keep_source or c not in cols]
     for c in cols:
         names = safe_names(c, categories[c])

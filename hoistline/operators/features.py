@@ -14,10 +14,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoistline.operators.cleaning import MAX_CATEGORIES, collapse_rare
+from hoistline.operators.cleaning import collapse_rare
 from hoistline.operators.relational import q
 from hoistline.operators.windows import anchor_order
 
@@ -148,8 +148,7 @@ class FeatureSpec:
         return FeatureSpec(d["map_cols"], d["categories"], d["label"], d.get("names", []))
 
 
-def discover_spec(df: DataFrame, map_cols: Sequence[str], label: str = "label",
-                  max_categories: int = MAX_CATEGORIES) -> FeatureSpec:
+def discover_spec(df: DataFrame, map_cols: Sequence[str], label: str = "label") -> FeatureSpec:
     """Feature positions: the keys of each map column, ascending in
     code-point order, one map column after the other."""
     if label in map_cols:
@@ -157,21 +156,23 @@ def discover_spec(df: DataFrame, map_cols: Sequence[str], label: str = "label",
     categories = []
     names = []
     for m in map_cols:
-        rows = (df.select(F.explode(F.map_keys(q(m))).alias("k")).distinct()
-                .limit(max_categories + 1).collect())
-        if len(rows) > max_categories:
-            raise ValueError(f"{m} has more than {max_categories} keys")
+        rows = df.select(F.explode(F.map_keys(q(m))).alias("k")).distinct().collect()
         keys = sorted(r["k"] for r in rows)
         categories.append(keys)
         names += [f"{m}:{k}" for k in keys]
     return FeatureSpec(list(map_cols), categories, label, names)
 
 
+def _counts_of(map_col: str, keys: Sequence[str]) -> Column:
+    names = F.from_json(F.lit(json.dumps(list(keys))), "array<string>")
+    return F.transform(names, lambda k: F.coalesce(F.try_element_at(q(map_col), k), F.lit(0)).cast("double"))
+
+
 def assemble_counts(df: DataFrame, spec: FeatureSpec, key: str, features: str = "features") -> DataFrame:
     """``key, features array<double>, label double`` from map count columns."""
     if spec.label in spec.map_cols or spec.label == key and key in spec.map_cols:
         raise ValueError("the label and the key are never features")
-    values = [F.coalesce(F.try_element_at(q(m), F.lit(k)), F.lit(0)).cast("double")
-              for m, keys in zip(spec.map_cols, spec.categories) for k in keys]
-    return df.select(q(key), F.array(*values).alias(features),
+    # One expression for each map column, whatever its number of categories.
+    values = [_counts_of(m, keys) for m, keys in zip(spec.map_cols, spec.categories) if keys]
+    return df.select(q(key), (F.concat(*values) if values else F.array().cast("array<double>")).alias(features),
                      q(spec.label).cast("double").alias("label"))

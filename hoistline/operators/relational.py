@@ -267,11 +267,14 @@ def salted_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how:
         raise ValueError("salted_join keeps the large side: inner, left, left_semi or left_anti")
     keys = _keys(on)
     hot = hot_keys(big, keys) if hot is None else hot
-    if not hot:
-        return big.join(small, on=keys, how=how)
-    mix = spread if spread is not None else F.xxhash64(*[q(c) for c in big.columns])
-    salted_big = big.withColumn(
-        "_hl_salt", F.when(_key_hash(keys).isin(hot), F.pmod(mix, F.lit(salts))).otherwise(0))
+    # Maps have no hash; the other columns spread the rows.
+    mix = spread if spread is not None else F.xxhash64(*[q(c) for c, kind in big.dtypes if "map<" not in kind])
+    # Rows with a NULL key match nothing, so they are spread as well. The salt of
+    # all other rows is 0, but never a constant: with a salt column in the join,
+    # adaptive execution can split any key that turns out large.
+    lone = functools.reduce(Column.__or__, [q(k).isNull() for k in keys])
+    salted_big = big.withColumn("_hl_salt", F.pmod(
+        mix, F.when(lone | _key_hash(keys).isin(hot), F.lit(salts)).otherwise(F.lit(1))).cast("int"))
     salted_small = small.withColumn(
         "_hl_salt", F.explode(F.when(_key_hash(keys).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
                               .otherwise(F.array(F.lit(0)))))

@@ -251,9 +251,12 @@ def fit_order_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One 384-value vector per device order text from the fitted encoder."""
-    texts = _order_text_split(spark, data_dir)
-    encoder = _fit_encoder(texts)
+    """One 384-value vector for the order text of every device with orders,
+    from the encoder fitted on the training devices."""
+    from hoistline.plans.orders import device_order_text
+
+    encoder = _fit_encoder(_order_text_split(spark, data_dir))
+    texts = device_order_text(spark, data_dir)
     return vectors.embed_text(encoder, texts, "order_text", "embedding").select("device_id", "embedding")
 
 

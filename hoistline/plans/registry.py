@@ -125,7 +125,7 @@ def inspections_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = registry.join(per_device, "device_id", "left")
     n = F.coalesce(F.col("_hl_n"), F.lit(0))
     stats = joined.agg(
-        F.sum(F.greatest(n, F.lit(1))).cast("bigint").alias("joined_rows"),
+        F.coalesce(F.sum(F.greatest(n, F.lit(1))), F.lit(0)).cast("bigint").alias("joined_rows"),
         F.count_distinct("device_id").alias("devices"),
         F.sum(n).alias("_hl_events"))
     return stats.select(

@@ -77,9 +77,11 @@ def infer_types(df: DataFrame) -> DataFrame:
     checks = []
     for c in df.columns:
         col = F.col(f"`{c}`")
-        checks.append(F.bool_and(col.isNull() | col.try_cast("bigint").isNotNull())
+        # Codes such as 007 stay text, since a number would not give them back.
+        padded = F.coalesce(col.rlike(r"^\s*[+-]?0[0-9]"), F.lit(False))
+        checks.append(F.bool_and(~padded & (col.isNull() | col.try_cast("bigint").isNotNull()))
                        .alias(f"{c}\u0000long"))
-        checks.append(F.bool_and(col.isNull() | col.try_cast("double").isNotNull())
+        checks.append(F.bool_and(~padded & (col.isNull() | col.try_cast("double").isNotNull()))
                        .alias(f"{c}\u0000double"))
         checks.append(F.count(col).alias(f"{c}\u0000n"))
     row = df.agg(*checks).first()

@@ -32,18 +32,20 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _existing(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _existing(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
+    """The table, read by its declared schema: a first batch that stopped
+    before it committed a file leaves a folder without any."""
     path, fs = _hadoop_path(spark, table_dir)
     if not fs.exists(path):
         return None
-    return spark.read.parquet(table_dir)
+    return spark.read.schema(schema).parquet(table_dir)
 
 
 def merge_new_rows(batch: DataFrame, table_dir: str, key: str) -> None:
     """Append the rows of ``batch`` whose ``key`` the table does not hold yet."""
     spark = batch.sparkSession
     fresh = batch.filter(batch[key].isNotNull()).dropDuplicates([key])
-    current = _existing(spark, table_dir)
+    current = _existing(spark, table_dir, batch.schema)
     if current is not None:
         fresh = fresh.join(current.select(key), key, "left_anti")
     fresh.write.mode("append").parquet(table_dir)

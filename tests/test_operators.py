@@ -228,3 +228,31 @@ def test_skew_safe_outer_join_equals_full_outer_join(spark):
     plain = relational.merge_outer(small, big, "k").select("k", "w", "v")
     skewed = relational.merge_outer_skewed(small, big, "k").select("k", "w", "v")
     assert sorted(map(tuple, skewed.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_more_than_ten_thousand_categories(spark):
+    from hoistline.operators import cleaning, features
+
+    many = spark.range(10_001).select(F.col("id").alias("device_id"), F.lit(1).alias("label"), F.create_map(
+        F.format_string("k%05d", "id"), F.lit(2)).alias("counts"), F.format_string("k%05d", "id").alias("kind"))
+    spec = features.discover_spec(many, ["counts"])
+    rows = features.assemble_counts(many.where("device_id % 5000 = 0"), spec, "device_id").collect()
+    assert all(len(r["features"]) == 10_001 and r["features"][r["device_id"]] == sum(r["features"]) == 2 for r in rows)
+    assert {r["kind"] for r in cleaning.collapse_rare(many, "kind", 2).select("kind").distinct().collect()} == {"Other"}
+
+
+def test_salted_join_keeps_null_keys_and_equals_the_plain_join(spark):
+    from hoistline.operators.relational import salted_join
+
+    big = spark.range(1000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("k"), "id")
+    small = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got, plain = salted_join(big, small, "k", how), big.join(small, "k", how)
+        assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_short_date_with_a_line_break_is_invalid(spark):
+    from hoistline.functions.dates import parse_short_date
+
+    rows = spark.createDataFrame([("01-Jan-17",), ("01-Jan-17\n",)], "t string").select(parse_short_date("t").alias("d"))
+    assert [r["d"] is not None for r in rows.collect()] == [True, False]
