@@ -12,7 +12,7 @@ from hoistline.llm.storage import once, saved
 
 MIN_WORDS = 50
 WINDOW = 3
-SYMBOLS = r"[^#*$%&|<>]"
+NO_SYMBOLS = r"[^#*$%&|<>]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -23,10 +23,11 @@ def _words(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of three words that occur twice or more. Equal
     windows are neighbours once (hash, place) pairs are sorted; each repeated
-    window adds the words that the one before it does not cover."""
-    windows = F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW),
-        lambda i: F.struct(F.xxhash64(words[i], words[i + 1], words[i + 2]).alias("h"), i.alias("at"))))
+    window adds the words that the one before it does not cover. Texts whose
+    windows all differ need no sorting."""
+    hashes = F.when(F.size(words) >= WINDOW, F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(0))),
+        lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2])))
 
     def repeated(ordered: Column) -> Column:
         return F.filter(F.transform(ordered, lambda x, i: F.when(
@@ -34,24 +35,33 @@ def _repeated_words(words: Column) -> Column:
             lambda at: at.isNotNull())
 
     state = F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("bigint").alias("n"))
-    return F.coalesce(F.aggregate(
-        F.sort_array(once(F.sort_array(windows), repeated)), state,
-        lambda s, p: F.struct(p.alias("last"), (s["n"] + F.least(F.lit(WINDOW), p - s["last"])).alias("n")),
-        lambda s: s["n"]), F.lit(0).cast("bigint"))
+
+    def covered(found: Column) -> Column:
+        placed = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+        return F.when(F.size(F.array_distinct(found)) < F.size(found), F.aggregate(
+            F.sort_array(once(placed, repeated)), state,
+            lambda s, p: F.struct(p.alias("last"), (s["n"] + F.least(F.lit(WINDOW), p - s["last"])).alias("n")),
+            lambda s: s["n"]))
+
+    return F.coalesce(once(hashes, covered), F.lit(0).cast("bigint"))
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
     """Add the measures the rules use. A NULL text has no words; columns of the
     measures' names are replaced."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = _words(text)
+    # One split of the text serves both measures of its words.
+    words = once(_words(text), lambda w: F.struct(
+        F.size(w).cast("bigint").alias("n"), _repeated_words(w).alias("repeated")))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (documents
-            .withColumn("n_words", F.size(words).cast("bigint"))
+            .withColumn("_words", words)
+            .withColumn("n_words", F.col("_words.n"))
             .withColumn("word_chars", F.char_length(F.regexp_replace(text, SPACE, "")).cast("bigint"))
-            .withColumn("n_symbols", F.char_length(F.regexp_replace(text, SYMBOLS, "")).cast("bigint"))
+            .withColumn("n_symbols", F.char_length(F.regexp_replace(text, NO_SYMBOLS, "")).cast("bigint"))
             .withColumn("n_dup_lines", once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
-            .withColumn("n_repeat_words", once(words, _repeated_words))
+            .withColumn("n_repeat_words", F.col("_words.repeated"))
+            .drop("_words")
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
 
