@@ -242,17 +242,19 @@ EVALUATION_SCHEMA = T.StructType([
 
 def train_and_evaluate(name: str, train: DataFrame, test: DataFrame,
                        make_pipeline: Callable[[], Pipeline], folds: DataFrame | None,
-                       key: str, label: str = "label") -> tuple:
+                       key: str, label: str = "label", scores_path: str | None = None) -> tuple:
     """Fit on ``train``, score ``test``, and cross-validate on ``train``
     over ``folds``: ``(name, n_train, n_test, holdout_accuracy, cv_mean, cv_std)``
-    with the population deviation of the fold accuracies."""
+    with the population deviation of the fold accuracies. The accuracy of
+    every fold is written to ``scores_path`` if given, a folder that must not exist."""
     model = make_pipeline().fit(train)
     holdout = accuracy(predict(model, test), label)
     mean = std = None
     if folds is not None:
-        scores = [r["accuracy"] for r in
-                  cross_validate(train, make_pipeline, folds, key, label).collect()]
-        mean, std = score_summary(scores)
+        scores = cross_validate(train, make_pipeline, folds, key, label)
+        if scores_path:
+            scores.write.parquet(scores_path)
+        mean, std = score_summary([r["accuracy"] for r in scores.collect()])
     return (name, train.count(), test.count(), holdout, mean, std)
 
 

@@ -16,9 +16,6 @@ from hoistline.functions.text import WORD, WORD_WITH_APOSTROPHES, remove_term, t
 
 # Lookup tables up to this many rows are broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
-# Vocabularies up to this size are inlined as one map literal; the literal
-# travels with every task, so larger ones are joined instead.
-MAX_INLINE_VOCAB = 10_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -155,30 +152,26 @@ def collocations(docs: DataFrame, text: str, stopwords: DataFrame, threshold: fl
 
 def encode_tokens(docs: DataFrame, key: str, text: str, vocab: DataFrame, max_len: int = 128,
                   token: str = "token", token_id: str = "token_id", unknown: int = 1,
-                  cls: int = 2, sep: int = 3, pad: int = 0,
-                  max_vocab: int = MAX_INLINE_VOCAB) -> DataFrame:
+                  cls: int = 2, sep: int = 3, pad: int = 0) -> DataFrame:
     """Fixed-length token ids and attention mask per text: [CLS], the first
     ``max_len - 2`` lower-cased words (unknown words as ``unknown``), [SEP],
-    then padding. A NULL text has no words.
+    then padding. A NULL text has no words. A token listed twice gets its
+    smallest id.
 
-    A bounded vocabulary becomes one map literal, so encoding is a single
-    projection with no shuffle; a larger one is joined to the exploded words.
+    Words are joined to the vocabulary by hash, once for each distinct word
+    sequence, so the cost hardly depends on the vocabulary's size and rows
+    that share a key stay apart.
     """
     words = F.slice(tokens(F.lower(F.coalesce(F.col(text), F.lit(""))), WORD), 1, max_len - 2)
-    rows = vocab.select(token, token_id).limit(max_vocab + 1).collect()
-    if len(rows) <= max_vocab:
-        table = F.map_from_arrays(F.lit([r[0] for r in rows]).cast("array<string>"),
-                                  F.lit([int(r[1]) for r in rows]).cast("array<bigint>"))
-        ids = F.transform(words, lambda w: F.coalesce(F.try_element_at(table, w), F.lit(unknown).cast("bigint")))
-        base = docs.select(key, ids.alias("_hl_ids"))
-    else:
-        exploded = docs.select(key, F.posexplode(words).alias("_hl_pos", "_hl_w"))
-        v = vocab.select(F.col(token).alias("_hl_w"), F.col(token_id).alias("_hl_id"))
-        mapped = exploded.join(v, "_hl_w", "left").groupBy(key).agg(F.array_sort(F.collect_list(
-            F.struct("_hl_pos", F.coalesce("_hl_id", F.lit(unknown).cast("bigint")).alias("i")))).alias("_hl_s"))
-        base = docs.select(key).join(mapped, key, "left").select(
-            key, F.coalesce(F.transform("_hl_s", lambda s: s["i"]),
-                            F.array().cast("array<bigint>")).alias("_hl_ids"))
+    split = docs.select(key, words.alias("_hl_words"))
+    ids = vocab.groupBy(F.col(token).alias("_hl_w")).agg(F.min(token_id).cast("bigint").alias("_hl_id"))
+    mapped = (split.select("_hl_words").distinct()
+              .select("_hl_words", F.posexplode("_hl_words").alias("_hl_pos", "_hl_w"))
+              .join(ids, "_hl_w", "left").groupBy("_hl_words")
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  "_hl_pos", F.coalesce("_hl_id", F.lit(unknown).cast("bigint")).alias("i")))).alias("_hl_s")))
+    base = split.join(mapped, "_hl_words", "left").select(
+        key, F.coalesce(F.transform("_hl_s", lambda s: s["i"]), F.array().cast("array<bigint>")).alias("_hl_ids"))
     n = F.size("_hl_ids")
     pad_len = F.lit(max_len - 2) - n
     input_ids = F.concat(F.array(F.lit(cls).cast("bigint")), F.col("_hl_ids"),

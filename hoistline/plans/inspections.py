@@ -93,6 +93,15 @@ def inspection_outcome_frequencies(spark: SparkSession, data_dir: str) -> DataFr
     return profiling.value_counts(inspections(spark, data_dir), "inspection_outcome")
 
 
+def inspection_outcome_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections per calendar month and outcome, to follow outcomes over time."""
+    # The date's text, not a formatted timestamp, so the session's zone has no effect.
+    month = F.substring(F.col("inspection_date").cast("string"), 1, 7)
+    return (inspections(spark, data_dir)
+            .filter(F.col("inspection_date").isNotNull() & F.col("inspection_outcome").isNotNull())
+            .groupBy(month.alias("year_month"), "inspection_outcome").agg(F.count("*").alias("row_count")))
+
+
 def inspections_order_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inspection row with whether any compliance order refers to it."""
     orders = load_table(spark, data_dir, "compliance_orders")

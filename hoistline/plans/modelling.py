@@ -83,10 +83,13 @@ def _folds(train: DataFrame) -> DataFrame:
 
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled L2 logistic regression on history counts: holdout accuracy on
-    the last quarter of devices and 15 cross-validation fold accuracies."""
+    the last quarter of devices, mean and deviation of 15 cross-validation
+    fold accuracies. The accuracies themselves are written to a folder
+    ``logistic_folds`` of the working folder."""
     train, test = _split_ordered(device_features(spark, data_dir))
     row = models.train_and_evaluate("logistic_regression", train, test, _logistic_pipeline,
-                                    _folds(train), "device_id")
+                                    _folds(train), "device_id",
+                                    scores_path=run_dir(spark, "logistic_folds"))
     return spark.createDataFrame([row], models.EVALUATION_SCHEMA)
 
 

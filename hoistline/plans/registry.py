@@ -111,6 +111,41 @@ def alteration_busy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy.select(*REGISTRY_COLUMNS, *ALTERATION_COLUMNS[:1], *ALTERATION_COLUMNS[2:])
 
 
+def alteration_busy_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per busy device and installed location, the filled values of every
+    other column of its merged alteration rows."""
+    keys = ["device_id", "location_of_device"]
+    busy = alteration_busy_devices(spark, data_dir)
+    return busy.groupBy(*keys).agg(*[F.count(c).alias(c) for c in busy.columns if c not in keys])
+
+
+def alteration_requests_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alteration requests of every registry device, in all and by status."""
+    by_status = (load_table(spark, data_dir, "alterations").filter(F.col("device_id").isNotNull())
+                 .groupBy("device_id", "request_status").agg(F.count("*").alias("n")))
+    entry = F.when(F.col("request_status").isNotNull(), F.struct("request_status", "n"))
+    requests = by_status.groupBy("device_id").agg(
+        F.sum("n").alias("requests"),
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("status_counts"))
+    return (reconciled_rows(spark, data_dir).select("device_id").distinct()
+            .join(requests, "device_id", "left")
+            .select("device_id", F.coalesce("requests", F.lit(0)).alias("requests"),
+                    F.coalesce("status_counts", F.create_map().cast("map<string,bigint>")).alias("status_counts")))
+
+
+def licence_status_device_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices of each installed type by licence: active, another status, none."""
+    active = F.coalesce(F.col("licence_status") == "ACTIVE", F.lit(False))
+    licensed = (load_table(spark, data_dir, "licences").filter(F.col("device_id").isNotNull())
+                .groupBy("device_id").agg(F.max(active).alias("active")))
+    devices = (load_table(spark, data_dir, "installed_devices").filter(F.col("device_type").isNotNull())
+               .select("device_type", "device_id").distinct())
+    return (devices.join(licensed, "device_id", "left").groupBy("device_type").agg(
+        F.count_if("active").alias("active_devices"),
+        F.count_if(~F.col("active")).alias("other_devices"),
+        F.count_if(F.col("active").isNull() & F.col("device_id").isNotNull()).alias("unlicensed_devices")))
+
+
 def inspections_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average joined inspection rows per registry device, where a
     never-inspected device counts as one row, and real inspections per device.

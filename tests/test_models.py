@@ -177,3 +177,16 @@ def test_assemble_rejects_label_as_feature(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "a double, label double")
     with pytest.raises(ValueError):
         models.assemble_features(df, ["a", "label"], "label")
+
+
+def test_fold_accuracies_are_written_and_summarised(spark, tmp_path):
+    rows = [(i, [float(i % 2) + (i % 7) / 5, float(i % 3)], float(i % 2)) for i in range(60)]
+    train = spark.createDataFrame(rows, "id long, features array<double>, label double")
+    folds = models.stratified_folds(train, "id", "label", 2, 2, 1).checkpoint()
+    path = str(tmp_path / "folds")
+    result = models.train_and_evaluate(
+        "logistic", train, train, lambda: models.scaled_pipeline(models.PenalizedLogisticRegression(), "features"),
+        folds, "id", scores_path=path)
+    scores = [r["accuracy"] for r in spark.read.parquet(path).collect()]
+    assert len(scores) == 4
+    assert result[4:] == pytest.approx((np.mean(scores), np.std(scores)))

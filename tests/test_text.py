@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hoistline.functions.dates import parse_timestamp
 from hoistline.operators import text, vectors
 
 # Made-up narratives for the tests, with odd rows: NULL, empty, the literal
@@ -103,20 +104,38 @@ def test_collocations_match_python(docs, stop):
         assert got[k][0] == c and got[k][1] == pytest.approx(s, rel=1e-9)
 
 
-def test_encode_tokens_map_and_join_paths_agree(spark, docs):
+def test_encode_tokens(spark, docs):
     vocab = spark.createDataFrame([(0, "[PAD]"), (1, "[UNK]"), (2, "[CLS]"), (3, "[SEP]"),
-                                   (5, "door"), (6, "sensor"), (7, "3")], "token_id long, token string")
-    small = text.encode_tokens(docs, "id", "narrative", vocab, max_len=8)
-    joined = text.encode_tokens(docs, "id", "narrative", vocab, max_len=8, max_vocab=2)
-    a = sorted(map(tuple, small.collect()))
-    assert a == sorted(map(tuple, joined.collect()))
-    rows = {r["id"]: r for r in small.collect()}
+                                   (5, "door"), (9, "door"), (6, "sensor"), (7, "3")], "token_id long, token string")
+    encoded = text.encode_tokens(docs, "id", "narrative", vocab, max_len=8)
+    rows = {r["id"]: r for r in encoded.collect()}
+    assert len(rows) == docs.count()
     assert rows[2]["input_ids"] == [2, 3, 0, 0, 0, 0, 0, 0]
     assert rows[5]["input_ids"] == [2, 5, 5, 5, 6, 3, 0, 0]
     assert rows[5]["attention_mask"] == [1, 1, 1, 1, 1, 1, 0, 0]
     assert all(len(r["input_ids"]) == 8 for r in rows.values())
 
 
+def test_encode_tokens_keeps_rows_that_share_a_key(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "b"), (1, "b"), (2, None)], "id long, narrative string")
+    vocab = spark.createDataFrame([(5 + i, t) for i, t in enumerate(["a", "b", *map(str, range(10_001))])],
+                                  "token_id long, token string")
+    got = text.encode_tokens(docs, "id", "narrative", vocab, max_len=4)
+    assert sorted((r["id"], r["input_ids"]) for r in got.collect()) == [
+        (1, [2, 5, 6, 3]), (1, [2, 6, 3, 0]), (1, [2, 6, 3, 0]), (2, [2, 3, 0, 0])]
+
+
+def test_times_inside_a_clock_change_are_kept(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        row = spark.createDataFrame([("2015-03-08 02:30:00",)], "t string").select(
+            parse_timestamp("t").cast("string").alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["t"] == "2015-03-08 02:30:00"
+
+
 def test_mean_pool(spark):
     rows = [(1, [1.0, 2.0], 1), (1, [3.0, 4.0], 1), (1, [9.0, 9.0], 0),
             (2, [1.0, 1.0], 0), (3, [1.0, None], 1), (4, [1.0], 1), (4, [1.0, 2.0], 1)]
