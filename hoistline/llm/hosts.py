@@ -1,6 +1,12 @@
 """Quality rules judged per host: rule failures are counted by source, failure
 rates are shrunk towards a beta prior fitted to all sources, and the verdicts
 are joined back to the documents.
+
+A document fails if it is short or repeats itself (``base_failed``), holds many
+symbols for its words (``symbols_failed``) or repeats its lines
+(``lines_failed``). The limits are those published for the MassiveText corpus
+(Rae et al. 2021, appendix A): one symbol for ten words, which that paper counts
+for hash signs and ellipses only, and 30% repeated lines.
 """
 
 from __future__ import annotations
@@ -12,6 +18,8 @@ from hoistline.llm.storage import once, saved
 
 MIN_WORDS = 50
 WINDOW = 3
+SYMBOLS_PERCENT = 10  # of the number of words
+DUP_LINES_PERCENT = 30  # of the lines that are not blank
 NO_SYMBOLS = r"[^#*$%&|<>]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -56,25 +64,36 @@ def text_measures(documents: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (documents
             .withColumn("_words", words)
+            .withColumn("_lines", once(lines, lambda x: F.struct(
+                F.size(x).cast("bigint").alias("n"), F.size(F.array_distinct(x)).cast("bigint").alias("distinct"))))
             .withColumn("n_words", F.col("_words.n"))
             .withColumn("word_chars", F.char_length(F.regexp_replace(text, SPACE, "")).cast("bigint"))
             .withColumn("n_symbols", F.char_length(F.regexp_replace(text, NO_SYMBOLS, "")).cast("bigint"))
-            .withColumn("n_dup_lines", once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"))
+            .withColumn("n_lines", F.col("_lines.n"))
+            .withColumn("n_dup_lines", F.col("_lines.n") - F.col("_lines.distinct"))
             .withColumn("n_repeat_words", F.col("_words.repeated"))
-            .drop("_words")
+            .drop("_words", "_lines")
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
+                        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+            .withColumn("symbols_failed", 100 * F.col("n_symbols") > SYMBOLS_PERCENT * F.col("n_words"))
+            .withColumn("lines_failed", 100 * F.col("n_dup_lines") > DUP_LINES_PERCENT * F.col("n_lines")))
+
+
+def _failed() -> Column:
+    """Whether a measured document fails by any rule."""
+    return F.col("base_failed") | F.col("symbols_failed") | F.col("lines_failed")
 
 
 def host_verdicts(measured: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
-    """Per host its documents, failures, shrunk failure rate and verdict.
+    """Per host its documents, failures by any rule, shrunk failure rate and
+    verdict.
 
     The beta prior is fitted by moments over the hosts' failure rates, each
     host counting once: with mean m and variance v its strength is
     m(1-m)/v - 1, at least 1. A host fails if its shrunk rate exceeds ``limit``.
     NULL hosts form one host of their own."""
     counts = measured.groupBy(F.col(host).alias("host")).agg(
-        F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("bigint")).alias("failures"))
+        F.count(F.lit(1)).alias("documents"), F.sum(_failed().cast("bigint")).alias("failures"))
     rate = F.col("failures") / F.col("documents")
     prior = counts.agg(F.avg(rate).alias("m"), F.var_pop(rate).alias("v")).first()  # one row
     mean, variance = prior["m"] or 0.0, prior["v"] or 0.0
@@ -91,5 +110,5 @@ def judge_documents(documents: DataFrame, host: str = "source", limit: float = 0
     verdicts = host_verdicts(measured, host, limit).select(
         F.col("host").alias("_host"), "failure_rate", F.col("host_failed").alias("_failed"))
     return (measured.join(verdicts, measured[host].eqNullSafe(verdicts["_host"]), "left")
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("_failed", F.lit(False)))
+            .withColumn("kept", ~_failed() & ~F.coalesce("_failed", F.lit(False)))
             .drop("_host", "_failed"))
