@@ -78,7 +78,7 @@ class Runs:
 
 
 def _key(halves: np.ndarray, checks: np.ndarray) -> np.ndarray:
-    return mix(halves + mix(checks.astype(np.uint64)))
+    return mix(halves + mix(checks))
 
 
 def _runs(symbols: Symbols, table: pa.RecordBatch) -> Runs:
@@ -86,7 +86,7 @@ def _runs(symbols: Symbols, table: pa.RecordBatch) -> Runs:
     half = (symbols.length + 1) // 2
     if len(values) < symbols.length:
         whole, name = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        return Runs(whole, whole, name, whole, name, name.astype(np.uint32))
+        return Runs(whole, whole, name, whole, name, name)
     halves = window_hashes(values, half)
     chosen = _least(halves, symbols.length - half + 1)
     rest = symbols.length - half
@@ -104,7 +104,7 @@ def _runs(symbols: Symbols, table: pa.RecordBatch) -> Runs:
     begins = np.flatnonzero(since % symbols.length == 0)
     last = np.append(begins[1:], len(places))[:len(begins)] - 1
     checks = mix(names[begins] + mix(names[last] + (last - begins).astype(np.uint64)))
-    return Runs(places, _ids(table)[text], names, begins, chosen[begins], (checks >> np.uint64(32)).astype(np.uint32))
+    return Runs(places, _ids(table)[text], names, begins, chosen[begins], checks)
 
 
 def _ids(table) -> np.ndarray:
@@ -131,7 +131,7 @@ def _fold(names: np.ndarray, checks: np.ndarray, owners: np.ndarray):
 
 def _together(found: list):
     """What the slices of a chunk, or the chunks, have found, end to end."""
-    empty = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    empty = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return [np.concatenate(x) for x in zip(empty, *found, strict=True)]
 
 
@@ -157,7 +157,7 @@ def _answer(table: pa.Table) -> pa.Table:
     """Answer all chunks that sent names to a part. ``repeated`` lists the keys
     that a smaller id elsewhere holds, ``open`` the other keys whose name came
     with several checks."""
-    sent = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["checks"], np.uint32),
+    sent = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["checks"], np.uint64),
              np.frombuffer(r["owners"], np.int64)) for r in table.select(["names", "checks", "owners"]).to_pylist()]
     names, checks, owners = _together(sent)
     keys = _key(names, checks)
@@ -216,7 +216,7 @@ def _pieces(table: pa.Table) -> list[pa.RecordBatch]:
 
 
 def _plain(names: np.ndarray) -> np.ndarray:
-    return np.zeros(len(names), np.uint32)
+    return np.zeros(len(names), np.uint64)
 
 
 def find_repeats(documents: DataFrame, symbols: Symbols, finish: Callable, schema: str,
