@@ -34,6 +34,16 @@ class Rule:
         return [sorted({x[i:i + 3] for i in range(len(x) - 2)}) for x in self.literals]
 
 
+# A key reaches from its BEGIN line to its END line. If that is missing, it
+# reaches to the end of the Base64 lines, which headers may precede. Line breaks
+# may be escaped, quoted or indented. Possessive loops keep the search linear.
+_KEY_GAP = r"""(?:\\++[nrt]|[\s"'>#*|,;\\])"""
+_KEY_LINES = (rf"(?:(?:{_KEY_GAP}++[A-Za-z-]++:\x20[^\r\n\\]*+)*+(?:{_KEY_GAP}++[A-Za-z0-9+/=]{{20,}}+)++"
+              rf"(?:{_KEY_GAP}++[A-Za-z0-9+/]++(?:=++|(?=[\r\n\\\"']|\z)))?+)?+")
+_KEY_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+PRIVATE_KEY = Rule(
+    "private_key", rf"-----BEGIN {_KEY_NAME}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_KEY_NAME}|{_KEY_LINES})",
+    ("PRIVATE KEY",))
 BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          ("password", "passwd", "secret", "token", "apikey", "api_key"), group=2, least=6, any_case=True),
@@ -41,12 +51,12 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("PRIVATE KEY-----",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", ("eyJ",)),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}", ("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
 )
-RULES = BASE_RULES + MORE_RULES
+# Keys come first: blanking out a part of one would hide the rest from its rule.
+RULES = (PRIVATE_KEY, *BASE_RULES, *MORE_RULES)
 
 
 def _holds(text: Column, lowered: Column, rule: Rule, trigram: str) -> Column:
