@@ -35,7 +35,7 @@ def _canonical_lines(text: Column) -> Column:
         return F.trim(out)
 
     return F.filter(F.transform(F.split(text, "\n"), canonical),
-                    lambda x: (x != "") & ~x.rlike(r"^(copyright|c|©)( c| ©)? (\d{4}|year)\b"))
+                    lambda x: (x != "") & ~x.rlike(r"^(copyright|c|©)( c| ©)? (\d{4}|19yy|yyyy|year)\b|^all rights reserved$"))
 
 
 def _digests(text: Column) -> Column:
