@@ -7,15 +7,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoistline.llm import bpe, contamination, context_tree, hosts, language, licences, secrets, similarity, substrings
+from hoistline.llm import (
+    bpe,
+    contamination,
+    context_tree,
+    hosts,
+    language,
+    licences,
+    pieces,
+    secrets,
+    similarity,
+    substrings,
+)
 from hoistline.sources.tables import load_table
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], BPE_VOCABULARY)
+def tokenizer_file(name: str = BPE_VOCABULARY) -> str:
+    """A vocabulary, by default the byte-level BPE one, in the folder named by
+    TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _remainder(of: int) -> Column:
@@ -96,3 +109,14 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = context_tree.score_texts(load_table(spark, data_dir, "documents"), training=_remainder(10) != 0)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts and digests of piece ids and of the texts decoded from them."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = pieces.encode_pieces(load_table(spark, data_dir, "documents").select("doc_id", "text"), model, end=True)
+    ids = F.col("piece_ids")
+    digests = encoded.select("doc_id", "piece_ids", F.size(ids).cast("bigint").alias("n_tokens"),
+                             F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"))
+    return pieces.decode_pieces(digests, model).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -58,19 +58,26 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def row_slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose sizes add up to about ``limit``; a larger row gets
+    a range of its own."""
+    ends = np.cumsum(sizes.astype(np.int64))
+    at = 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield at, stop
+        at = stop
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text; a
     longer text gets a batch of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
-        at = 0
-        while at < len(ends):
-            before = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, before + limit, "right")))
+        for at, stop in row_slices(sizes.to_numpy(zero_copy_only=False), limit):
             yield batch.slice(at, stop - at)
-            at = stop
 
 
 def mix(x: np.ndarray) -> np.ndarray:
