@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from hoistline.llm.texts import row_slices, slices, text_bytes
+from hoistline.llm.texts import gather, row_slices, slices, text_bytes
 
 SPACE = 0x2581
 SLICE_BYTES = 4_000_000
@@ -27,14 +27,6 @@ _NO_PAIR = np.iinfo(np.int32).max
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
-def gather_runs(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``values[offsets[p]:offsets[p + 1]]`` of all ``picks`` end to
-    end, and the offsets between them."""
-    sizes = (offsets[1:] - offsets[:-1])[picks]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.repeat(offsets[:-1][picks] - ends[:-1], sizes) + np.arange(ends[-1])], ends
-
-
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
@@ -209,7 +201,8 @@ class PieceCodec:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
             None, pa.py_buffer(cuts * 4), pa.py_buffer(chars)]).dictionary_encode()
         ids, ends = self._encode_words(words.dictionary)
-        flat, word_ends = gather_runs(ids, ends, words.indices.to_numpy())
+        at = words.indices.to_numpy()
+        flat, word_ends = gather(ids, ends[at], ends[at + 1] - ends[at])
         return flat, word_ends[np.searchsorted(cuts, begins)]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -232,8 +225,9 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Texts of the ids between offsets. Bytes that are no UTF-8 become
-        U+FFFD one by one."""
-        data, ends = gather_runs(self.strings, self.string_offsets, ids)
+        U+FFFD one by one; ids without a text do not part the bytes around them."""
+        starts = self.string_offsets[ids]
+        data, ends = gather(self.strings, starts, self.string_offsets[ids + 1] - starts)
         ends = ends[offsets]
         spaced = np.flatnonzero(ends[1:] > ends[:-1])
         spaced = ends[:-1][spaced][data[ends[:-1][spaced]] == 0x20]

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistline.llm import (
+    alignment,
     bpe,
     contamination,
     context_tree,
     hosts,
     language,
     licences,
+    periods,
     pieces,
     secrets,
     similarity,
@@ -120,3 +122,31 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"))
     return pieces.decode_pieces(digests, model).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """The periodic runs of each document's words: their number, the one that
+    repeats most often, and digests of the list and of the collapsed text."""
+    found = periods.collapse_runs(documents.select("doc_id", "text"), min_length=24, min_exponent=3)
+    runs = F.col("periodic_runs")
+    # Runs come by start and period, so the first of equal ones stays.
+    most = F.aggregate(F.slice(runs, 2, F.greatest(F.size(runs), F.lit(1))), F.get(runs, F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.transform(runs, lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    found = found.select("doc_id", "n_words", F.size(runs).cast("bigint").alias("n_runs"), most.alias("most"),
+                         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "most.start", "most.length", "most.period", F.floor(
+        1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256", "n_words")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level BPE vocabulary and of the piece model
+    line up in each document, and how usual its links are in the corpus."""
+    aligned = alignment.align_texts(load_table(spark, data_dir, "documents"), tokenizer_file(),
+                                    tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256",
+                          "n_overlaps")

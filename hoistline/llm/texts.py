@@ -96,19 +96,31 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
-    """Starts, ends and hashes of the words, and for each text the number of
-    words before it (one more entry than texts)."""
-    chars = table[data]
-    inside = np.zeros(len(data) + 1, bool)
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``values`` with these starts and sizes end to end, and
+    the offsets between them."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def word_bounds(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words: stretches of non-zero ``chars`` inside one text."""
+    inside = np.zeros(len(chars) + 1, bool)
     inside[:-1] = chars != 0
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     last = inside[:-1] & ~inside[1:]
-    cuts = offsets[(offsets > 0) & (offsets < len(data))]
+    cuts = offsets[(offsets > 0) & (offsets < len(chars))]
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
+    """Starts, ends and hashes of the words, and for each text the number of
+    words before it (one more entry than texts)."""
+    chars = table[data]
+    starts, ends = word_bounds(chars, offsets)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[chars] * _powers(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])

@@ -2,9 +2,14 @@
 definitions, for comparison on small inputs."""
 
 import hashlib
+import itertools
 import math
 import re
 from collections import Counter
+from functools import cache
+
+import sentencepiece
+import tokenizers
 
 SPACED = re.compile("[^\x20\x09-\x0d]+")
 ALPHANUMERIC = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -104,3 +109,46 @@ def unigram_score(text, counts):
     words = [*SPACED.findall(lower(text)), None]
     score = sum(math.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
     return len(words), sum(w in counts for w in words), score
+
+
+def periodic_runs(words, min_length, min_exponent):
+    """Runs as (start, length, period), and the words kept after collapsing."""
+    runs, n = [], len(words)
+    for period in range(1, n // min_exponent + 1):
+        i = 0
+        while i + period < n:
+            j = i
+            while j + period < n and words[j] == words[j + period]:
+                j += 1
+            length = j + period - i
+            if j > i and length >= max(min_length, min_exponent * period) and not any(
+                    (i, length) == run[:2] for run in runs):
+                runs.append((i, length, period))
+            i = j + 1
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return sorted(runs, key=lambda r: (r[0], r[2])), [w for i, w in enumerate(words) if i not in dropped]
+
+
+@cache
+def _tokenizers(byte_file, piece_file):
+    a_lib = tokenizers.Tokenizer.from_file(byte_file)
+    a_lib.encode_special_tokens = True
+    size_a = {i: len(s) for s, i in a_lib.get_vocab().items()}  # one character stands for one byte
+    return a_lib, size_a, sentencepiece.SentencePieceProcessor(model_file=piece_file)
+
+
+def align_tokens(text, byte_file, piece_file):
+    """Ids of both tokenizer libraries, and the groups between shared ends."""
+    a_lib, size_a, b_lib = _tokenizers(byte_file, piece_file)
+    if not text or "▁" in text:
+        return [], [], []
+    a, b = a_lib.encode(" " + text, add_special_tokens=False).ids, b_lib.encode(text)
+    size_b = [1 if b_lib.is_byte(i) else len(b_lib.id_to_piece(i).replace("▁", " ").encode()) for i in b]
+    ends_a = list(itertools.accumulate(size_a[i] for i in a))
+    ends_b = list(itertools.accumulate(size_b))
+    groups, i, j = [], 0, 0
+    for end in sorted(set(ends_a) & set(ends_b)):
+        m, n = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
+        groups.append((a[i:m], b[j:n]))
+        i, j = m, n
+    return a, b, groups
