@@ -9,8 +9,6 @@ byte, one group ends and the next begins.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,13 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoistline.llm.bpe import BytePairCodec
-from hoistline.llm.pieces import PieceCodec, worker_codec
+from hoistline.llm.pieces import PairMerges, PieceCodec, worker_codec
 from hoistline.llm.storage import saved
 from hoistline.llm.texts import gather, slices, text_bytes
 
 PART_BYTES = 2_000_000
-MAX_CACHED_PIECES = 200_000
-MAX_CACHED_CHARS = 64
 _SIDE = 1 << 32
 _ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, n_links bigint, groups string, "
             "link_ids array<bigint>, link_times array<bigint>, part bigint")
@@ -34,40 +30,30 @@ _ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, n_links
 
 class ByteTokens:
     """Byte-level BPE ids of whole slices of texts. Each distinct piece is
-    merged once per slice, and frequent short ones once per worker."""
+    merged once per slice, all of them side by side."""
 
     def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
-        spec["added_tokens"] = []  # in a text, the strings of special tokens are plain text
-        self.codec = BytePairCodec(json.dumps(spec))
-        size = max(self.codec.strings) + 1
-        strings = [self.codec.strings.get(i, b"") for i in range(size)]
+        codec = BytePairCodec(tokenizer_json)
+        self.split = codec.split
+        self.byte_ids = np.array(codec.byte_ids, np.int32)
+        size = max(codec.strings) + 1
+        self.merges = PairMerges.of(codec.merges, size)
+        strings = [codec.strings.get(i, b"") for i in range(size)]
         self.strings = np.frombuffer(b"".join(strings), np.uint8)
         self.string_offsets = np.concatenate([[0], np.cumsum([len(s) for s in strings])])
-        self.known: dict[str, list[int]] = {}
-
-    def _merged(self, piece: str) -> list[int]:
-        ids = self.known.get(piece)
-        if ids is None:
-            ids = self.codec.merge(piece.encode("utf-8"))
-            if len(piece) <= MAX_CACHED_CHARS:
-                if len(self.known) >= MAX_CACHED_PIECES:
-                    self.known.clear()
-                self.known[piece] = ids
-        return ids
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end and the offsets between texts."""
+        """Ids of all texts end to end and the offsets between texts. The
+        strings of special tokens are plain text."""
         pieces, counts = [], [0]
         for text in texts:
-            pieces += self.codec.split.findall(text)
+            pieces += self.split.findall(text)
             counts.append(len(pieces))
         coded = pa.array(pieces, pa.large_string()).dictionary_encode()
-        merged = [self._merged(p) for p in coded.dictionary.to_pylist()]
-        sizes = np.array([len(m) for m in merged], np.int64)
-        flat = np.array([i for m in merged for i in m], np.int64)
+        data, offsets = text_bytes(coded.dictionary)
+        ids, ends = self.merges.merge(self.byte_ids[data], offsets)
         at = coded.indices.to_numpy()
-        ids, ends = gather(flat, (np.cumsum(sizes) - sizes)[at], sizes[at])
+        ids, ends = gather(ids, ends[at], ends[at + 1] - ends[at])
         return ids, ends[counts]
 
 

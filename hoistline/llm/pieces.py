@@ -35,90 +35,36 @@ codecs.register_error("each_byte", _each_byte)
 
 
 @dataclass
-class PieceCodec:
-    """Encoder and decoder for one BPE model with byte fallback."""
+class PairMerges:
+    """The pairs of symbols that a vocabulary merges."""
 
-    end_id: int
-    unknown_id: int
-    char_ids: np.ndarray        # id of each character that is a piece, or -1
-    neighbours: np.ndarray      # number of each character that longer pieces hold, or 0
-    joined: np.ndarray          # may two such characters be neighbours in a piece?
-    pair_keys: np.ndarray       # left id * vocabulary size + right id, sorted
-    pair_ranks: np.ndarray      # merge rank of each pair; equal scores share a rank
-    pair_makes: np.ndarray      # id of the piece that a pair makes
-    one_by_one: np.ndarray      # ranks whose pieces may start an equal or better merge
-    longest_blank: int          # spaces in the longest piece of spaces
-    byte_ids: np.ndarray
-    strings: np.ndarray         # UTF-8 bytes of all pieces end to end
-    string_offsets: np.ndarray
+    size: int                   # more than any symbol
+    keys: np.ndarray            # left symbol * size + right symbol, sorted
+    ranks: np.ndarray           # lowest first; pairs may share a rank
+    makes: np.ndarray           # the symbol that a pair becomes
+    one_by_one: np.ndarray      # ranks whose symbols may start an equal or better merge
 
     @classmethod
-    def load(cls, model: bytes) -> PieceCodec:
-        """Read a serialized model. Only BPE models with byte fallback, a space
-        put before each text and no other normalization are supported."""
-        proto = model_format.ModelProto.FromString(model)
-        how, spec = proto.normalizer_spec, proto.trainer_spec
-        if (spec.model_type != spec.BPE or not spec.byte_fallback or how.precompiled_charsmap
-                or not how.add_dummy_prefix or how.remove_extra_whitespaces or not how.escape_whitespaces
-                or spec.treat_whitespace_as_suffix or {p.type for p in proto.pieces} - {1, 2, 3, 6}):
-            raise ValueError("only BPE models with byte fallback and plain normalization are supported")
-        size = len(proto.pieces)
-        ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
-        longer = [i for p, i in ids.items() if len(p) > 1]
-        scores = sorted({-proto.pieces[i].score for i in longer})
-        rank = dict(zip(longer, np.searchsorted(scores, [-proto.pieces[i].score for i in longer]).tolist()))
-
-        neighbours = np.zeros(0x110000, np.int32)
-        inside = sorted({ord(c) for i in longer for c in proto.pieces[i].piece})
-        neighbours[inside] = np.arange(1, len(inside) + 1)
-        joined = np.zeros((len(inside) + 1, len(inside) + 1), bool)
-        pairs, one_by_one = {}, np.zeros(len(scores), bool)
-        for made in longer:
-            piece = proto.pieces[made].piece
-            numbers = neighbours[[ord(c) for c in piece]]
-            joined[numbers[:-1], numbers[1:]] = True
-            for cut in range(1, len(piece)):
-                left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
-                if left is not None and right is not None:
-                    pairs[left * size + right] = made
-                    for part in (left, right):
-                        if rank.get(part, -1) >= rank[made]:
-                            one_by_one[rank[part]] = True
-        keys = np.array(sorted(pairs), np.int64)
-        makes = [pairs[k] for k in keys.tolist()]
-
-        char_ids = np.full(0x110000, -1, np.int32)
-        byte_ids = np.zeros(256, np.int32)
-        strings = []
-        for i, p in enumerate(proto.pieces):
-            if p.type == _BYTE:
-                value = int(p.piece[3:5], 16)
-                byte_ids[value] = i
-                strings.append(bytes([value]))
-            elif p.type == _NORMAL:
-                strings.append(p.piece.replace(chr(SPACE), " ").encode())
-                if len(p.piece) == 1:
-                    char_ids[ord(p.piece)] = i
-            else:
-                strings.append(spec.unk_surface.encode() if p.type == _UNKNOWN else b"")
-        blank = max(len(p) for p in ids if not p.strip(chr(SPACE)))
-        codec = cls(spec.eos_id, spec.unk_id, char_ids, neighbours, joined, keys,
-                    np.array([rank[i] for i in makes], np.int32), np.array(makes, np.int32), one_by_one, blank,
-                    byte_ids, np.frombuffer(b"".join(strings), np.uint8),
-                    np.concatenate([[0], np.cumsum([len(s) for s in strings])]))
-        if len(codec.merge(char_ids[np.full(blank, SPACE)], np.array([0, blank]))[0]) > 1:
-            raise ValueError("runs of spaces do not merge from the left")
-        return codec
+    def of(cls, pairs: dict[tuple[int, int], tuple[int, int]], size: int) -> PairMerges:
+        """From pairs of symbols with their rank and what they become."""
+        made_at = {made: rank for rank, made in sorted(pairs.values())}
+        one_by_one = np.zeros(len(pairs) + 1, bool)
+        for parts, (rank, _) in pairs.items():
+            for part in parts:
+                if made_at.get(part, -1) >= rank:
+                    one_by_one[made_at[part]] = True
+        table = np.array(sorted((a * size + b, *found) for (a, b), found in pairs.items()), np.int64)
+        return cls(size, table[:, 0].copy(), table[:, 1].astype(np.int32), table[:, 2].astype(np.int32), one_by_one)
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each pair in the table, and whether it is there."""
-        keys = left.astype(np.int64) * (len(self.string_offsets) - 1) + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return at, self.pair_keys[at] == keys
+        keys = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         at, known = self._pairs(left, right)
-        return np.where(known, self.pair_ranks[at], _NO_PAIR)
+        return np.where(known, self.ranks[at], _NO_PAIR)
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of each word; returns the ids of all words end to
@@ -144,7 +90,7 @@ class PieceCodec:
             nth = np.arange(len(hits))
             first = np.concatenate([[True], np.diff(hits) != 1])
             hits = hits[(nth - np.maximum.accumulate(np.where(first, nth, 0))) % 2 == 0]
-            made = self.pair_makes[self._pairs(symbols[hits], symbols[hits + 1])[0]]
+            made = self.makes[self._pairs(symbols[hits], symbols[hits + 1])[0]]
             if self.one_by_one[ranks[hits]].any():
                 now = self._in_order(symbols, word, ranks, hits, made)
                 hits, made = hits[now], made[now]
@@ -174,6 +120,73 @@ class PieceCodec:
         first = np.concatenate([[True], word[hits][1:] != word[hits][:-1]])
         return first | ~np.isin(word[hits], word[hits][due])
 
+
+@dataclass
+class PieceCodec:
+    """Encoder and decoder for one BPE model with byte fallback."""
+
+    end_id: int
+    unknown_id: int
+    char_ids: np.ndarray        # id of each character that is a piece, or -1
+    neighbours: np.ndarray      # number of each character that longer pieces hold, or 0
+    joined: np.ndarray          # may two such characters be neighbours in a piece?
+    merges: PairMerges          # by score; pieces of equal score share a rank
+    longest_blank: int          # spaces in the longest piece of spaces
+    byte_ids: np.ndarray
+    strings: np.ndarray         # UTF-8 bytes of all pieces end to end
+    string_offsets: np.ndarray
+
+    @classmethod
+    def load(cls, model: bytes) -> PieceCodec:
+        """Read a serialized model. Only BPE models with byte fallback, a space
+        put before each text and no other normalization are supported."""
+        proto = model_format.ModelProto.FromString(model)
+        how, spec = proto.normalizer_spec, proto.trainer_spec
+        if (spec.model_type != spec.BPE or not spec.byte_fallback or how.precompiled_charsmap
+                or not how.add_dummy_prefix or how.remove_extra_whitespaces or not how.escape_whitespaces
+                or spec.treat_whitespace_as_suffix or {p.type for p in proto.pieces} - {1, 2, 3, 6}):
+            raise ValueError("only BPE models with byte fallback and plain normalization are supported")
+        ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
+        longer = [i for p, i in ids.items() if len(p) > 1]
+        scores = sorted({-proto.pieces[i].score for i in longer})
+        rank = dict(zip(longer, np.searchsorted(scores, [-proto.pieces[i].score for i in longer]).tolist()))
+
+        neighbours = np.zeros(0x110000, np.int32)
+        inside = sorted({ord(c) for i in longer for c in proto.pieces[i].piece})
+        neighbours[inside] = np.arange(1, len(inside) + 1)
+        joined = np.zeros((len(inside) + 1, len(inside) + 1), bool)
+        pairs = {}
+        for made in longer:
+            piece = proto.pieces[made].piece
+            numbers = neighbours[[ord(c) for c in piece]]
+            joined[numbers[:-1], numbers[1:]] = True
+            for cut in range(1, len(piece)):
+                left, right = ids.get(piece[:cut]), ids.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left, right] = rank[made], made
+
+        char_ids = np.full(0x110000, -1, np.int32)
+        byte_ids = np.zeros(256, np.int32)
+        strings = []
+        for i, p in enumerate(proto.pieces):
+            if p.type == _BYTE:
+                value = int(p.piece[3:5], 16)
+                byte_ids[value] = i
+                strings.append(bytes([value]))
+            elif p.type == _NORMAL:
+                strings.append(p.piece.replace(chr(SPACE), " ").encode())
+                if len(p.piece) == 1:
+                    char_ids[ord(p.piece)] = i
+            else:
+                strings.append(spec.unk_surface.encode() if p.type == _UNKNOWN else b"")
+        blank = max(len(p) for p in ids if not p.strip(chr(SPACE)))
+        codec = cls(spec.eos_id, spec.unk_id, char_ids, neighbours, joined,
+                    PairMerges.of(pairs, len(proto.pieces)), blank, byte_ids, np.frombuffer(b"".join(strings), np.uint8),
+                    np.concatenate([[0], np.cumsum([len(s) for s in strings])]))
+        if len(codec.merges.merge(char_ids[np.full(blank, SPACE)], np.array([0, blank]))[0]) > 1:
+            raise ValueError("runs of spaces do not merge from the left")
+        return codec
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, without an end id, and the offsets
         between texts."""
@@ -221,7 +234,7 @@ class PieceCodec:
             symbols = np.repeat(symbols, sizes)
             symbols[symbols < 0] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
             offsets = np.append(starts, len(symbols))[offsets]
-        return self.merge(symbols, offsets)
+        return self.merges.merge(symbols, offsets)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Texts of the ids between offsets. Bytes that are no UTF-8 become
