@@ -14,7 +14,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoistline.operators.cleaning import collapse_rare
@@ -128,6 +128,22 @@ def history_features(events: DataFrame, key: str, ts: str, event_id: str,
                     "label_outcome", "label"))
 
 
+def record_counts(events: DataFrame, key: str, type_col: str, outcome_col: str) -> DataFrame:
+    """Per non-NULL key, how often each type and outcome occurs in all its
+    rows: ``key, type_counts, outcome_counts``. NULL values are not counted."""
+    kinds = events.where(q(key).isNotNull()).select(q(key).alias(key), F.explode(F.array(
+        F.struct(F.lit("t").alias("kind"), q(type_col).alias("value")),
+        F.struct(F.lit("o").alias("kind"), q(outcome_col).alias("value")))).alias("_hl_kv"))
+    counts = kinds.groupBy(key, "_hl_kv").agg(F.count("*").alias("n"))
+    entry = F.struct(F.col("_hl_kv.value").alias("value"), F.col("n"))
+
+    def counted(kind: str) -> Column:
+        known = (F.col("_hl_kv.kind") == kind) & F.col("_hl_kv.value").isNotNull()
+        return F.map_from_entries(F.array_sort(F.collect_list(F.when(known, entry))))
+
+    return counts.groupBy(key).agg(counted("t").alias("type_counts"), counted("o").alias("outcome_counts"))
+
+
 @dataclass
 class FeatureSpec:
     """The ordered feature positions of a count-feature vector, kept with a
@@ -163,6 +179,15 @@ def discover_spec(df: DataFrame, map_cols: Sequence[str], label: str = "label")
     return FeatureSpec(list(map_cols), categories, label, names)
 
 
+def save_spec(spark: SparkSession, spec: FeatureSpec, path: str) -> None:
+    """Write a feature layout to a new folder, to be kept with a model."""
+    spark.createDataFrame([(spec.to_json(),)], "value string").write.text(path)
+
+
+def load_spec(spark: SparkSession, path: str) -> FeatureSpec:
+    return FeatureSpec.from_json(spark.read.text(path).first()[0])
+
+
 def _counts_of(map_col: str, keys: Sequence[str]) -> Column:
     names = F.from_json(F.lit(json.dumps(list(keys))), "array<string>")
     return F.transform(names, lambda k: F.coalesce(F.try_element_at(q(map_col), k), F.lit(0)).cast("double"))

@@ -258,6 +258,16 @@ def train_and_evaluate(name: str, train: DataFrame, test: DataFrame,
     return (name, train.count(), test.count(), holdout, mean, std)
 
 
+def save_scores(scores: DataFrame, path: str, **more: float) -> None:
+    """Write fold accuracies to a new folder: ``folds`` as given, and
+    ``summary`` with their mean, population deviation and ``more`` figures."""
+    scores.write.parquet(f"{path}/folds")
+    mean, std = score_summary([r["accuracy"] for r in scores.select("accuracy").collect()])
+    figures = {"fold_mean": mean, "fold_deviation": std} | more
+    scores.sparkSession.createDataFrame(list(figures.items()), "figure string, value double").write.parquet(
+        f"{path}/summary")
+
+
 def compare_models(train: DataFrame, test: DataFrame,
                    candidates: dict[str, Callable[[], Pipeline]], folds: DataFrame,
                    key: str, label: str = "label") -> DataFrame:

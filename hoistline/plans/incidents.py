@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoistline.operators import text
+from hoistline.operators.asof import merge_asof
 from hoistline.sources.tables import load_table
 
 # Collocations must score above this log-likelihood ratio.
@@ -50,3 +51,16 @@ def narrative_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each narrative as 128 vocabulary token ids with an attention mask."""
     return text.encode_tokens(incidents(spark, data_dir), "incident_id", "narrative",
                               load_table(spark, data_dir, "vocabulary"), MAX_TOKENS)
+
+
+def incident_prior_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What inspectors had found: for each incident, its device's last
+    inspection strictly before it; of several at that time, the one with the
+    greatest number."""
+    visits = load_table(spark, data_dir, "inspections").select(
+        "inspection_id", "device_id", "inspection_date", "inspection_type", "inspection_outcome")
+    found = merge_asof(
+        load_table(spark, data_dir, "incidents").select("incident_id", "device_id", "occurred_at"), visits, "device_id",
+        [F.col("occurred_at"), F.lit(None).cast("bigint")], [F.col("inspection_date"), F.col("inspection_id")],
+        ["inspection_id", "inspection_date", "inspection_type", "inspection_outcome"], name="prior")
+    return found.select("incident_id", "device_id", "occurred_at", "prior.*")

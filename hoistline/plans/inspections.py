@@ -125,18 +125,20 @@ def earliest_inspections_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select(F.col("position").cast("int"), *INSPECTION_COLUMNS)
 
 
-def _history_features(spark: SparkSession, data_dir: str, anchor: str) -> DataFrame:
+def history_tables(spark: SparkSession, data_dir: str, anchor: str) -> tuple[DataFrame, DataFrame]:
+    """The inspections with rare outcomes collapsed, and the per-device feature
+    table built from them; both are written."""
     collapsed = collapse_rare_outcomes(spark, data_dir)
     feats = history_features(collapsed, "device_id", "inspection_date", "inspection_id",
                              "inspection_type", "inspection_outcome", anchor)
-    return _write_parquet(feats, f"history_features_{anchor}")
+    return collapsed, _write_parquet(feats, f"history_features_{anchor}")
 
 
 def history_features_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: history counts of types and outcomes, labelled by the
     outcome of its latest inspection. Writes the collapsed inspections and
     the feature table."""
-    return _history_features(spark, data_dir, "latest")
+    return history_tables(spark, data_dir, "latest")[1]
 
 
 def device_labels(spark: SparkSession, data_dir: str, anchor: str = "latest") -> DataFrame:
@@ -150,7 +152,7 @@ def device_labels(spark: SparkSession, data_dir: str, anchor: str = "latest") ->
 
 def history_features_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``history_features_latest`` with the earliest inspection held out."""
-    return _history_features(spark, data_dir, "earliest")
+    return history_tables(spark, data_dir, "earliest")[1]
 
 
 def history_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

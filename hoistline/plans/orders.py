@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from hoistline.functions.dates import ORDER_DATE_FORMATS, is_blank, parse_timestamp
 from hoistline.functions.text import concat_text
 from hoistline.operators import cleaning, profiling, relational
+from hoistline.operators.asof import merge_asof
 from hoistline.operators.ordering import asc_last, with_global_rank
 from hoistline.operators.scaling import scale_column
 from hoistline.session import run_dir
@@ -206,3 +207,28 @@ def history_features_with_order_text(spark: SparkSession, data_dir: str) -> Data
     texts = history_order_text(spark, data_dir)
     return feats.join(texts, "device_id", "left").select(
         *feats.columns, F.coalesce("order_text", F.lit(" ")).alias("order_text"))
+
+
+def order_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time to compliance: for each order, its device's next inspection that
+    found the orders cleared, and the calendar days until then. The inspection
+    that issued an order never resolves it."""
+    from hoistline.plans.inspections import inspections
+
+    cleared = inspections(spark, data_dir).where(F.col("inspection_outcome") == "Orders Cleared")
+    issued = orders(spark, data_dir).dropDuplicates(["order_id"]).select(
+        "order_id", "device_id", F.col("inspection_id").alias("issued_by"), issue_date().alias("issued_at"))
+
+    def resolve(rows: DataFrame, date: F.Column, after: F.Column) -> DataFrame:
+        return merge_asof(rows, cleared, "device_id", [date, after],
+                          [F.col("inspection_date"), F.col("inspection_id")],
+                          ["inspection_id", "inspection_date"], "forward", "next")
+
+    found = resolve(issued, F.col("issued_at"), F.lit(None).cast("bigint")).checkpoint(eager=True)
+    own = F.coalesce(F.col("next.inspection_id") == F.col("issued_by"), F.lit(False))
+    later = resolve(found.where(own).withColumnRenamed("next", "own"), F.col("own.inspection_date"),
+                    F.col("own.inspection_id")).drop("own")
+    days = F.date_diff(F.col("next.inspection_date").cast("date"), F.col("issued_at").cast("date"))
+    return found.where(~own).unionByName(later).select(
+        "order_id", "device_id", "issued_at", F.col("next.inspection_id").alias("resolved_by"),
+        F.col("next.inspection_date").alias("resolved_at"), days.alias("days_open"))
