@@ -24,6 +24,8 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    # An empty field is missing, a quoted empty text is not.
+    "nullValue": "\u0000",
 }
 
 _CSV_WRITE = {
@@ -69,20 +71,17 @@ def _null_tokens(c: Column, tokens: Iterable[str]) -> Column:
 
 
 def infer_types(df: DataFrame) -> DataFrame:
-    """Cast each text column to bigint or double when every non-null value
-    parses as one, as a CSV reader with type inference does.
+    """Cast each text column to bigint or double when that loses nothing: every
+    non-null value is a number written just as the type writes it. A column
+    that holds 007, 1.50, +5, 1e3 or a padded number stays text.
 
     One aggregate pass decides all columns at once.
     """
     checks = []
     for c in df.columns:
         col = F.col(f"`{c}`")
-        # Codes such as 007 stay text, since a number would not give them back.
-        padded = F.coalesce(col.rlike(r"^\s*[+-]?0[0-9]"), F.lit(False))
-        checks.append(F.bool_and(~padded & (col.isNull() | col.try_cast("bigint").isNotNull()))
-                       .alias(f"{c}\u0000long"))
-        checks.append(F.bool_and(~padded & (col.isNull() | col.try_cast("double").isNotNull()))
-                       .alias(f"{c}\u0000double"))
+        for name, dtype in (("long", "bigint"), ("double", "double")):
+            checks.append(F.bool_and(col.eqNullSafe(col.try_cast(dtype).cast("string"))).alias(f"{c}\u0000{name}"))
         checks.append(F.count(col).alias(f"{c}\u0000n"))
     row = df.agg(*checks).first()
     out = []
@@ -102,8 +101,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              normalize: bool = False) -> DataFrame:
     """Read a CSV file or folder with a header row.
 
-    Fields are read as text first so that the missing-value tokens can be
-    mapped to NULL before types are decided; a given ``schema`` fixes the
+    An empty field is NULL. Fields are read as text first so that the
+    missing-value tokens (by default with the quoted empty text among them) can
+    be mapped to NULL before types are decided; a given ``schema`` fixes the
     types, otherwise they are inferred. White space and quoting are kept.
     Multi-line files cannot be split, so large inputs should arrive as many
     files or with ``multi_line=False``.
@@ -165,8 +165,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write CSV with a header and no row-index column.
 
     White space is never trimmed, and text with quotes, separators or line
-    breaks is quoted, so values read back unchanged (an empty text reads back
-    as NULL). Each task writes its own part file; nothing passes through one
+    breaks is quoted, so values read back unchanged; an empty text is quoted
+    and a NULL leaves its field empty. Each task writes its own part file; nothing passes through one
     task. ``mode='overwrite'`` replaces an existing folder.
     """
     df.write.mode(mode).options(**_CSV_WRITE).csv(path)

@@ -40,6 +40,20 @@ def test_csv_null_tokens_and_inferred_types(spark):
     assert rows == [(1, None, 0), (2, " ACTIVE ", None), (3, None, None)]
 
 
+def test_ingested_text_comes_back_unchanged(spark):
+    # Made-up codes that a number would not give back.
+    columns = [["1.50", "2.25"], [" 7", "8"], ["+5", "5"], ["1e3", "2"], ["007", "8"], ["", "x"], ["-0", "1"]]
+    path = _fresh(spark, "codes") + ".json"
+    with open(path, "w") as fh:
+        json.dump([{f"c{i}": c[k] for i, c in enumerate(columns)} | {"whole": str(k), "part": f"{k}.5"}
+                   for k in range(2)], fh)
+    out = ingest(spark, path, _fresh(spark, "codes_out"))
+    back = read_csv(spark, out, null_tokens=())
+    assert dict(back.dtypes)["WHOLE"] == "bigint" and dict(back.dtypes)["PART"] == "double"
+    rows = back.orderBy("WHOLE").collect()
+    assert [[r[f"C{i}"] for r in rows] for i in range(len(columns))] == columns
+
+
 def test_ingest_rejects_unknown_suffix_and_collisions(spark):
     with pytest.raises(ValueError):
         read_table(spark, "/nowhere/file.txt")
