@@ -48,3 +48,24 @@ def multinomial_probabilities(x, y, rows, steps=60):
             size /= 2
         w = w - size * step
     return proba(rows, w)
+
+
+def binary_weights(x, y, steps=60):
+    """Weights and intercept (last) that minimise the summed log loss of ``x``
+    and 0/1 labels plus half the squared weights."""
+    x = np.column_stack([x, np.ones(len(x))])
+    free = np.append(np.ones(x.shape[1] - 1), 0.0)
+    w = np.zeros(x.shape[1])
+
+    def loss(w):
+        return (np.logaddexp(0, x @ w) - y * (x @ w)).sum() + (free * w * w).sum() / 2
+
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -500, 500)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(free) + 1e-10 * np.eye(len(w)),
+                               x.T @ (p - y) + free * w)
+        size, now = 1.0, loss(w)
+        while loss(w - size * step) > now and size > 1e-8:
+            size /= 2
+        w = w - size * step
+    return w
