@@ -8,12 +8,12 @@ start from a short lineage.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hoistline.operators import models, scaling, vectors
+from hoistline.operators import encoder, models, scaling, vectors
 from hoistline.operators.features import assemble_counts, discover_spec
 from hoistline.plans.inspections import device_labels, history_features_latest
 from hoistline.session import run_dir
@@ -240,17 +240,21 @@ def _order_text_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ordered_split(texts, [F.col("device_id").asc()], TEST_FRACTION).checkpoint(eager=True)
 
 
-def _fit_encoder(texts: DataFrame):
-    return vectors.fit_text_encoder(texts.filter(F.col("split") == "train"), "order_text", TEXT_DIM)
+def fit_encoder(spark: SparkSession, texts: DataFrame) -> encoder.TextEncoder:
+    """An encoder of order text that saw only the training devices' texts,
+    saved below the working folder."""
+    return encoder.fit_text_encoder(texts.filter(F.col("split") == "train"), "order_text",
+                                    run_dir(spark, "order_text_encoder"), TEXT_DIM)
 
 
 def fit_order_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text encoder on the training devices' order text, save it,
-    and return the saved word vectors."""
-    encoder = _fit_encoder(_order_text_split(spark, data_dir))
-    path = vectors.save_encoder(encoder, run_dir(spark, "order_text_encoder"))
-    loaded = vectors.load_encoder(path)
-    return loaded.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+    and return the vector of every word in these texts."""
+    texts = _order_text_split(spark, data_dir)
+    fitted = fit_encoder(spark, texts)
+    words = texts.filter(F.col("split") == "train").select(
+        F.explode(encoder.text_tokens("order_text")).alias("word")).distinct()
+    return encoder.embed_text(fitted, words, "word", "vector")
 
 
 def embed_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,16 +262,15 @@ def embed_order_text(spark: SparkSession, data_dir: str) -> DataFrame:
     from the encoder fitted on the training devices."""
     from hoistline.plans.orders import device_order_text
 
-    encoder = _fit_encoder(_order_text_split(spark, data_dir))
+    fitted = fit_encoder(spark, _order_text_split(spark, data_dir))
     texts = device_order_text(spark, data_dir)
-    return vectors.embed_text(encoder, texts, "order_text", "embedding").select("device_id", "embedding")
+    return encoder.embed_text(fitted, texts, "order_text", "embedding").select("device_id", "embedding")
 
 
 def order_text_embedding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device feature table with each device's order-text embedding."""
     texts = _order_text_split(spark, data_dir)
-    encoder = _fit_encoder(texts)
-    embedded = vectors.embed_text(encoder, texts, "order_text", "embedding")
+    embedded = encoder.embed_text(fit_encoder(spark, texts), texts, "order_text", "embedding")
     feats = device_features(spark, data_dir)
     return feats.join(embedded.select("device_id", "split", "embedding"), "device_id", "left")
 

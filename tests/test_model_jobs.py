@@ -4,12 +4,13 @@ models that predict as before, and embedding shapes."""
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoistline.plans import inspections, modelling
+from hoistline.plans import inspections, modelling, orders
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,66 @@ def test_embedding_pca_components_are_orthonormal_projections(spark, small):
     assert all(variances[i] >= variances[i + 1] - 1e-9 for i in range(6))
 
 
-def test_embed_order_text_has_fixed_width(spark, small):
+def test_order_text_embeddings_follow_the_words(spark, small):
     rows = modelling.embed_order_text(spark, small).collect()
-    assert rows and all(len(r["embedding"]) == modelling.TEXT_DIM for r in rows)
+    texts = {r.device_id: r.order_text for r in orders.device_order_text(spark, small).collect()}
+    assert {r.device_id for r in rows} == set(texts)
+    of_text = {}
+    for r in rows:
+        assert len(r.embedding) == modelling.TEXT_DIM and np.isfinite(r.embedding).all()
+        assert of_text.setdefault(texts[r.device_id], r.embedding) == r.embedding
+    assert len(set(map(tuple, of_text.values()))) > len(of_text) / 2
+
+
+def test_word_vectors_average_to_the_text_embeddings(spark, small):
+    """Texts of the feature table are the means of the saved words' vectors."""
+    words = {r.word: np.array(r.vector) for r in modelling.fit_order_text_encoder(spark, small).collect()}
+    texts = {r.device_id: r.order_text for r in orders.history_order_text(spark, small).collect()}
+    flat = modelling.order_embedding_columns(spark, small)
+    assert [c for c in flat.columns if c.startswith("EMBEDDING")] == [f"EMBEDDING - {i}" for i in range(384)]
+    rows = flat.collect()
+    features = {r.device_id: (r.features, r.label) for r in modelling.device_features(spark, small).collect()}
+    assert {r.device_id: (r.features, r.label) for r in rows} == features
+    train = [r for r in rows if r.split == "train" and texts[r.device_id]]
+    assert train
+    for r in train:
+        own = re.findall(r"\w+", texts[r.device_id].lower())
+        expected = np.mean([words[w] for w in own], axis=0) if own else np.zeros(384)
+        assert np.allclose([r[f"EMBEDDING - {i}"] for i in range(384)], expected, atol=1e-6)
+
+
+def _labelled_embeddings(spark, small):
+    rows = modelling.embeddings(spark, small).where("label is not null").collect()
+    return np.array([r.embedding for r in rows]), np.array([r.label for r in rows])
+
+
+def test_multinomial_fit_is_at_the_optimum(spark, small):
+    x, y = _labelled_embeddings(spark, small)
+    rows = modelling.logistic_multinomial_fit(spark, small).collect()
+    assert [r.label for r in rows] == sorted(set(y))
+    w, b = np.array([r.coefficients for r in rows]), np.array([r.intercept for r in rows])
+    z = x @ w.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    off = p / p.sum(axis=1, keepdims=True) - (y[:, None] == [r.label for r in rows])
+    assert np.abs(off.T @ x + w).max() < 1e-3 and np.abs(off.sum(axis=0)).max() < 1e-3
+    assert abs(b.sum()) < 1e-9
+
+
+def test_one_vs_rest_fits_are_at_their_optima(spark, small):
+    x, y = _labelled_embeddings(spark, small)
+    rows = modelling.logistic_one_vs_rest_fit(spark, small).collect()
+    assert [r.label for r in rows] == sorted(set(y))
+    for r in rows:
+        off = 1 / (1 + np.exp(-(x @ r.coefficients + r.intercept))) - (y == r.label)
+        assert np.abs(off @ x + r.coefficients).max() < 1e-3 and abs(off.sum()) < 1e-3
+
+
+def test_classifiers_are_compared_on_the_same_folds(spark, small):
+    folds = modelling.cross_validate_logistic(spark, small).collect()
+    assert sorted((r.repeat, r.fold) for r in folds) == [(i, j) for i in range(3) for j in range(5)]
+    compared = {r.model: r for r in modelling.compare_classifiers(spark, small).collect()}
+    assert set(compared) == {"logistic_multinomial", "logistic_one_vs_rest", "random_forest"}
+    accuracies = [r.accuracy for r in folds]
+    assert compared["logistic_multinomial"].cv_mean == pytest.approx(np.mean(accuracies))
+    assert compared["logistic_multinomial"].cv_std == pytest.approx(np.std(accuracies))
+    assert all(0 <= r.holdout_accuracy <= 1 for r in compared.values())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoistline.functions.dates import parse_timestamp
-from hoistline.operators import text, vectors
+from hoistline.operators import encoder, text, vectors
 
 # Made-up narratives for the tests, with odd rows: NULL, empty, the literal
 # 'None', plurals, possessives, digits and accented words.
@@ -146,7 +146,7 @@ def test_mean_pool(spark):
     assert got[3] is None and got[4] is None
 
 
-def test_text_encoder_separates_held_out_topics(spark):
+def test_text_encoder_separates_held_out_topics(spark, tmp_path):
     # Made-up texts on two unrelated topics; held-out texts should sit
     # nearer their own topic's centroid.
     rng = np.random.default_rng(1)
@@ -155,8 +155,8 @@ def test_text_encoder_separates_held_out_topics(spark):
     texts = [(i, " ".join(rng.choice(a if i % 2 else b, 12)), i % 2) for i in range(240)]
     df = spark.createDataFrame(texts, "id long, t string, topic int")
     train, test = df.filter("id < 200"), df.filter("id >= 200")
-    enc = vectors.fit_text_encoder(train, "t", dim=16, seed=3, min_count=1, max_iter=5)
-    emb = vectors.embed_text(enc, df, "t")
+    enc = encoder.fit_text_encoder(train, "t", str(tmp_path / "encoder"), dim=16, seed=3)
+    emb = encoder.embed_text(enc, df, "t")
     vecs = {r["id"]: (np.array(r["embedding"]), r["topic"]) for r in emb.collect()}
     cent = {c: np.mean([v for i, (v, t) in vecs.items() if i < 200 and t == c], axis=0) for c in (0, 1)}
     held = [(v, t) for i, (v, t) in vecs.items() if i >= 200]
@@ -166,6 +166,28 @@ def test_text_encoder_separates_held_out_topics(spark):
     assert len(held[0][0]) == 16
 
 
+def test_text_encoder_counts_neighbours(spark, tmp_path):
+    """Words in the same company get alike vectors, though they never meet."""
+    rows = [(f"the {w} stopped at floor two",) for w in ("elevator", "lift")] * 5 + [
+        ("invoices were paid by the ledger clerk",), ("",), (None,)]
+    enc = encoder.fit_text_encoder(spark.createDataFrame(rows, "t string"), "t", str(tmp_path / "encoder"))
+    words = spark.createDataFrame([("elevator",), ("Lift",), ("clerk",), (None,), ("",), ("two floor floor",),
+                                   ("floor TWO, floor",)], "t string")
+    got = {r.t: np.array(r.v) for r in encoder.embed_text(enc, words, "t", "v").collect()}
+    assert got["elevator"] @ got["Lift"] > 0.5 > got["elevator"] @ got["clerk"]
+    assert not got[None].any() and not got[""].any()
+    assert (got["two floor floor"] == got["floor TWO, floor"]).all()
+    again = encoder.load_encoder(spark, str(tmp_path / "encoder"))
+    assert (again.vectors == enc.vectors).all()
+
+
+def test_text_encoder_without_texts(spark, tmp_path):
+    none = spark.createDataFrame([], "t string")
+    enc = encoder.fit_text_encoder(none, "t", str(tmp_path / "encoder"), dim=8, buckets=16)
+    assert enc.vectors.shape == (16, 8) and not enc.vectors.any()
+    assert encoder.embed_text(enc, none, "t").count() == 0
+
+
 def test_expand_vector(spark):
     df = spark.createDataFrame([(1, [0.5, 1.5])], "k long, e array<double>")
     out = vectors.expand_vector(df, "e", 2)
