@@ -8,6 +8,7 @@ worker is bounded by the slice size or by the longest single text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ SLICE_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
+_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 257, dtype=np.uint64) * 2 + 1
+# Sums of powers modulo 2**64 can be equal for different words of about a
+# thousand bytes, so words from this length on get a digest instead.
+LONG_WORD = 256
 
 
 def _word_bytes(separator, lower: bool = True) -> np.ndarray:
@@ -34,12 +38,11 @@ def _is_space(b: int) -> bool:
     return b == 0x20 or 9 <= b <= 13
 
 
-# Byte 0 is a word character here; 0x01 stands for it, which keeps boundaries
-# right and merges only texts that differ by these two control characters.
-SPACED_LOWER = _word_bytes(_is_space)
-SPACED_LOWER[0] = 1
-SPACED = _word_bytes(_is_space, lower=False)
-SPACED[0] = 1
+# Byte 0 is a word character here. Its value is 256, since 0 marks separators.
+SPACED_LOWER = _word_bytes(_is_space).astype(np.uint16)
+SPACED_LOWER[0] = 256
+SPACED = _word_bytes(_is_space, lower=False).astype(np.uint16)
+SPACED[0] = 256
 # Letters, digits and everything outside ASCII.
 ALPHANUMERIC = _word_bytes(lambda b: b < 128 and not chr(b).isalnum())
 
@@ -124,6 +127,9 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[chars] * _powers(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        digest = blake2b(chars[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
     return starts, ends, hashes, np.searchsorted(starts, offsets)
 
 
