@@ -9,6 +9,9 @@ broadcast only after their size is checked.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +153,31 @@ def collocations(docs: DataFrame, text: str, stopwords: DataFrame, threshold: fl
             .select("first_word", "second_word", F.col("pair_count").cast("bigint"), "score"))
 
 
+def _found_ids(ids: DataFrame, words: Column, unknown: int) -> Column:
+    """The id of each word, looked up in a copy of the vocabulary in each task."""
+    table = ids.toArrow()
+    sent = ids.sparkSession.sparkContext.broadcast((table["_hl_w"].combine_chunks(), table["_hl_id"].to_numpy()))
+
+    def find(texts: pa.Array) -> pa.Array:
+        known, numbers = sent.value
+        at = pc.fill_null(pc.index_in(texts.flatten(), value_set=known), -1).to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.cumsum(texts.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.append(numbers, unknown)[at])
+
+    return F.arrow_udf(find, "array<bigint>")(words)
+
+
+def _joined_ids(split: DataFrame, key: str, ids: DataFrame, unknown: int) -> DataFrame:
+    mapped = (split.select("_hl_words").distinct()
+              .select("_hl_words", F.posexplode("_hl_words").alias("_hl_pos", "_hl_w"))
+              .join(ids, "_hl_w", "left").groupBy("_hl_words")
+              .agg(F.array_sort(F.collect_list(F.struct(
+                  "_hl_pos", F.coalesce("_hl_id", F.lit(unknown).cast("bigint")).alias("i")))).alias("_hl_s")))
+    # Repetitive texts shuffle small but are large in memory: never broadcast them.
+    return split.join(mapped.hint("merge"), "_hl_words", "left").select(
+        key, F.coalesce(F.transform("_hl_s", lambda s: s["i"]), F.array().cast("array<bigint>")).alias("_hl_ids"))
+
+
 def encode_tokens(docs: DataFrame, key: str, text: str, vocab: DataFrame, max_len: int = 128,
                   token: str = "token", token_id: str = "token_id", unknown: int = 1,
                   cls: int = 2, sep: int = 3, pad: int = 0) -> DataFrame:
@@ -158,20 +186,18 @@ def encode_tokens(docs: DataFrame, key: str, text: str, vocab: DataFrame, max_le
     then padding. A NULL text has no words. A token listed twice gets its
     smallest id.
 
-    Words are joined to the vocabulary by hash, once for each distinct word
-    sequence, so the cost hardly depends on the vocabulary's size and rows
-    that share a key stay apart.
+    A vocabulary of up to ``MAX_BROADCAST_ROWS`` tokens is sent to every task,
+    and texts stay where they are. Words are joined to a larger one by hash,
+    once for each distinct word sequence, so rows that share a key stay apart.
     """
     words = F.slice(tokens(F.lower(F.coalesce(F.col(text), F.lit(""))), WORD), 1, max_len - 2)
     split = docs.select(key, words.alias("_hl_words"))
-    ids = vocab.groupBy(F.col(token).alias("_hl_w")).agg(F.min(token_id).cast("bigint").alias("_hl_id"))
-    mapped = (split.select("_hl_words").distinct()
-              .select("_hl_words", F.posexplode("_hl_words").alias("_hl_pos", "_hl_w"))
-              .join(ids, "_hl_w", "left").groupBy("_hl_words")
-              .agg(F.array_sort(F.collect_list(F.struct(
-                  "_hl_pos", F.coalesce("_hl_id", F.lit(unknown).cast("bigint")).alias("i")))).alias("_hl_s")))
-    base = split.join(mapped, "_hl_words", "left").select(
-        key, F.coalesce(F.transform("_hl_s", lambda s: s["i"]), F.array().cast("array<bigint>")).alias("_hl_ids"))
+    ids = vocab.where(F.col(token).isNotNull()).groupBy(F.col(token).alias("_hl_w")).agg(
+        F.min(token_id).cast("bigint").alias("_hl_id"))
+    if ids.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        base = split.select(key, _found_ids(ids, F.col("_hl_words"), unknown).alias("_hl_ids"))
+    else:
+        base = _joined_ids(split, key, ids, unknown)
     n = F.size("_hl_ids")
     pad_len = F.lit(max_len - 2) - n
     input_ids = F.concat(F.array(F.lit(cls).cast("bigint")), F.col("_hl_ids"),

@@ -198,3 +198,17 @@ def test_expand_vector(spark):
 def test_clean_narrative(spark):
     df = spark.createDataFrame([("Elevators ok",), (None,)], "n string")
     assert [r[0] for r in df.select(text.clean_narrative(F.col("n"))).collect()] == ["S OK", "NONE"]
+
+
+def test_token_ids_need_no_shuffle_of_texts(spark):
+    vocab = spark.createDataFrame([("a", 9), ("a", 7), ("b", 8), (None, 5)], "token string, token_id int")
+    docs = spark.createDataFrame([(1, "A b c"), (1, "A b c"), (2, None), (3, "b")], "id long, t string")
+    encoded = text.encode_tokens(docs, "id", "t", vocab, max_len=5)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    joined = text._joined_ids(docs.select("id", F.split(F.lower(F.coalesce("t", F.lit("b"))), " ").alias("_hl_words")),
+                              "id", vocab.groupBy(F.col("token").alias("_hl_w")).agg(
+                                  F.min("token_id").cast("bigint").alias("_hl_id")), 1)
+    assert sorted((r.id, r.input_ids) for r in encoded.collect()) == [
+        (1, [2, 7, 8, 1, 3]), (1, [2, 7, 8, 1, 3]), (2, [2, 3, 0, 0, 0]), (3, [2, 8, 3, 0, 0])]
+    assert sorted((r.id, r._hl_ids) for r in joined.collect()) == [(1, [7, 8, 1]), (1, [7, 8, 1]), (2, [8]), (3, [8])]
