@@ -212,3 +212,13 @@ def test_token_ids_need_no_shuffle_of_texts(spark):
     assert sorted((r.id, r.input_ids) for r in encoded.collect()) == [
         (1, [2, 7, 8, 1, 3]), (1, [2, 7, 8, 1, 3]), (2, [2, 3, 0, 0, 0]), (3, [2, 8, 3, 0, 0])]
     assert sorted((r.id, r._hl_ids) for r in joined.collect()) == [(1, [7, 8, 1]), (1, [7, 8, 1]), (2, [8]), (3, [8])]
+
+
+def test_neighbours_are_added_up_before_the_shuffle(spark):
+    """A task sends each cell of its table once, however often its words occur."""
+    rows = spark.createDataFrame([("stop the car",)] * 50 + [(None,), ("",)], "t string").coalesce(1)
+    counts = encoder._neighbour_counts(rows, "t", 8, 16, 2, 3)
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    found = counts.collect()
+    assert found and all(r.value % 50 == 0 for r in found)
+    assert len({(r.bucket, r.position) for r in found}) == len(found)
