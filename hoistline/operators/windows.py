@@ -19,14 +19,19 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def filter_large_groups(df: DataFrame, keys: str | Sequence[str], more_than: int = 5) -> DataFrame:
+def filter_large_groups(df: DataFrame, keys: str | Sequence[str], more_than: int = 5,
+                        sizes: DataFrame | None = None) -> DataFrame:
     """All rows of groups with more than ``more_than`` rows; rows with a NULL
     key drop out. Group sizes are a partial aggregate; the rows of the large
     groups are then picked by a salted semi join, so a hot group spreads over
-    many tasks."""
+    many tasks.
+
+    ``sizes`` (the keys and ``size``, one row per group) saves the aggregate
+    where the sizes follow from smaller tables, as those of joined rows do."""
     ks = _keys(keys)
-    sizes = (df.dropna(subset=ks).groupBy(*[q(k) for k in ks])
-             .agg(F.count("*").alias("_hl_n")).persist())
+    if sizes is None:
+        sizes = df.dropna(subset=ks).groupBy(*[q(k) for k in ks]).agg(F.count("*").alias("size"))
+    sizes = sizes.select(*[q(k) for k in ks], F.col("size").alias("_hl_n")).persist()
     total = sizes.agg(F.sum("_hl_n")).first()[0] or 0
     # Hot groups come from the same sizes: at most 1 / HOT_SHARE of them.
     hot = [r[0] for r in sizes.filter(F.col("_hl_n") >= F.lit(HOT_SHARE * total))

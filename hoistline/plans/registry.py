@@ -104,10 +104,21 @@ def registry_device_type_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def alteration_busy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows merged with alterations, for (device, installed
-    location) groups of more than five rows."""
+    location) groups of more than five rows.
+
+    The size of a merged group is its registry rows times the device's
+    alterations, or its registry rows if there are none. So the groups are
+    sized by counting each side, without the merged rows.
+    """
+    keys = ["device_id", "location_of_device"]
     alterations = load_table(spark, data_dir, "alterations").select(*ALTERATION_COLUMNS)
-    merged = relational.merge_outer_skewed(reconciled_rows(spark, data_dir), alterations, "device_id")
-    busy = windows.filter_large_groups(merged, ["device_id", "location_of_device"], 5)
+    registry = reconciled_registry(spark, data_dir)
+    requests = alterations.groupBy("device_id").agg(F.count("*").alias("requests"))
+    sizes = (registry.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("rows"))
+             .join(requests, "device_id", "left")
+             .select(*keys, (F.col("rows") * F.coalesce("requests", F.lit(1))).alias("size")))
+    merged = relational.merge_outer_skewed(registry, alterations, "device_id")
+    busy = windows.filter_large_groups(merged, keys, 5, sizes)
     return busy.select(*REGISTRY_COLUMNS, *ALTERATION_COLUMNS[:1], *ALTERATION_COLUMNS[2:])
 
 

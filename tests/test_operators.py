@@ -121,6 +121,16 @@ def test_large_groups_strictly_more_than_five(spark):
     assert [r["g"] for r in profiling.frequent_groups(df, "g", 5).collect()] == [2]
 
 
+def test_large_groups_by_sizes_of_joined_tables(spark):
+    few = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "g long, place string")
+    many = spark.createDataFrame([(1, i) for i in range(3)] + [(2, i) for i in range(5)], "g long, i long")
+    sizes = spark.createDataFrame([(1, "a", 6), (2, "b", 5)], "g long, place string, size long")
+    joined, keys = few.join(many, "g"), ["g", "place"]
+    found = windows.filter_large_groups(joined, keys, 5, sizes)
+    assert sorted(found.collect()) == sorted(windows.filter_large_groups(joined, keys, 5).collect())
+    assert [r["g"] for r in found.collect()] == [1] * 6
+
+
 def test_concat_text_fills_missing(spark):
     df = spark.createDataFrame([(None, None), ("a", None)], "x string, y string")
     assert [r[0] for r in df.select(concat_text(["x", "y"])).collect()] == ["   ", "a  "]
