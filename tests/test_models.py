@@ -7,11 +7,12 @@ import uuid
 
 import numpy as np
 import pytest
+from optimum import binary_weights, multinomial_probabilities, standardised
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from hoistline.operators import models, scaling
+from hoistline.operators import logistic, models, scaling
 from hoistline.session import work_dir
 
 
@@ -97,6 +98,29 @@ def test_one_vs_rest_models_reach_their_optima(spark):
         assert abs((p - t).sum()) < 1e-3
 
 
+@pytest.mark.parametrize("estimator", [models.PenalizedLogisticRegression, models.PenalizedOneVsRest])
+def test_a_row_far_from_all_others_costs_no_more_solver_steps(spark, monkeypatch, estimator):
+    """One device can hold most of the counts, and then most of each feature's deviation."""
+    rng = np.random.default_rng(12)
+    X = rng.poisson([0.5, 1.0, 2.0, 3.0, 4.0, 5.0], size=(6000, 6)).astype(float)
+    y = np.argmax(X[:, :4] * 0.2 + rng.gumbel(size=(6000, 4)), axis=1)
+    X[17], y[17] = rng.permutation(6) * 900.0 + 40000, 3
+    scaled = standardised(X, X)
+    steps, losses = [], logistic._losses
+    monkeypatch.setattr(logistic, "_losses", lambda *args: steps.append(1) or losses(*args))
+    fitted = estimator(featuresCol="v").fit(
+        _frame(spark, scaled, y).withColumn("v", array_to_vector("x")))
+    assert len(steps) <= 15
+    W, b = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    if estimator is models.PenalizedOneVsRest:
+        for k in range(4):
+            best = binary_weights(scaled, (y == k).astype(float))
+            assert np.abs(scaled @ W[k] + b[k] - scaled @ best[:-1] - best[-1]).max() < 1e-2
+    else:
+        z = np.exp((z := scaled @ W.T + b) - z.max(axis=1, keepdims=True))
+        assert np.abs(z / z.sum(axis=1, keepdims=True) - multinomial_probabilities(scaled, y, scaled)).max() < 1e-4
+
+
 def test_forest_beats_majority_on_separable_data(spark):
     rng = np.random.default_rng(7)
     X = rng.normal(size=(400, 3))
